@@ -38,8 +38,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file matches a Hadoop glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hadoop_path)
+    return found is not None and len(found) > 0
+
+
 def has_commit_record(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/{COMMIT_MARKER}")
+    """A committed write of the table, or of one of its partition folders."""
+    root = path.rstrip("/")
+    return path_exists(spark, f"{root}/{COMMIT_MARKER}") or glob_exists(spark, f"{root}/*=*/{COMMIT_MARKER}")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
