@@ -17,6 +17,7 @@ from cdclake.session import fresh_dir
 from cdclake.sources.lake import overwrite
 from cdclake.spec import ADULT_AGE, AS_OF_DATE, DAYS_PER_YEAR, age_years
 from cdclake.functions.wire import date_to_days
+from cdclake.operators.checks import check_rows
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -241,3 +242,25 @@ def patient_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("lab_results", F.lit(0)).alias("lab_results"),
         F.coalesce("abnormal", F.lit(0)).alias("abnormal"),
     )
+
+
+def fk_orphan_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows of the current tables whose non-null reference has no current parent."""
+    tables = {
+        "patients": current(spark, data_dir, PATIENTS),
+        "appointments": current(spark, data_dir, APPOINTMENTS),
+        "lab_results": current(spark, data_dir, LAB_RESULTS),
+    }
+    parts = []
+    for spec in (APPOINTMENTS, LAB_RESULTS):
+        for fk in spec.foreign_keys:
+            parents = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+            orphans = tables[spec.name].filter(F.col(fk.column).isNotNull()).join(parents, fk.column, "left_anti")
+            counted = orphans.agg(F.count(F.lit(1)).alias("n")).withColumn("subject", F.lit(f"{spec.name}.{fk.column}"))
+            parts.append(check_rows(counted, "keys", "fk_orphans", F.col("subject"), F.col("n"), 0, "=="))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def check_fk_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the current tables for children whose parent is gone."""
+    return fk_orphan_checks(spark, data_dir)
