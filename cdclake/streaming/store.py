@@ -1,0 +1,49 @@
+"""A keyed Parquet table that micro-batches update in place.
+
+Parquet has no MERGE, so the table is partitioned by a hash bucket of its
+key and a micro-batch rewrites only the buckets it touches: the new bucket
+contents are written to a staging folder first (never overwriting a path
+the same plan reads), then published with dynamic partition overwrite. A
+retried batch rewrites the same buckets with the same contents.
+
+With a table format that supports MERGE (Delta, Iceberg) the same batch
+logic would merge instead; bucket count sets how much one batch rewrites.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cdclake.sources.lake import path_exists, read_if_exists, remove_own_folder
+
+BUCKET = "bucket"
+
+
+class BucketedStore:
+    def __init__(self, spark: SparkSession, path: str, buckets: int):
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def read(self, touched: list[int] | None = None) -> DataFrame | None:
+        """The store's rows, optionally only some buckets (pruned at the scan)."""
+        df = read_if_exists(self.spark, self.path)
+        if df is None:
+            return None
+        return df if touched is None else df.filter(F.col(BUCKET).isin(touched))
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace the buckets present in ``rows`` with ``rows``."""
+        staging = f"{self.path}__staging/batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+        if path_exists(self.spark, staging):
+            remove_own_folder(self.spark, staging)
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """Distinct buckets of a batch; at most the store's bucket count."""
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
