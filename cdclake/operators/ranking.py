@@ -30,7 +30,7 @@ def dense_number(df: DataFrame, group_cols: list[str], order_cols: list[str], na
     tagged = laid.withColumn("_mono", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_task", F.shiftright("_mono", _ROW_BITS)).withColumn(
         "_idx", F.col("_mono").bitwiseAND((1 << _ROW_BITS) - 1)
-    )
+    ).checkpoint()
     runs = tagged.groupBy("_task", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -21,7 +21,8 @@ def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
     neighbouring rows of the same key, null at the ends) and ``_running``
     (inclusive running sum of ``weight`` per key; 1 per row by default).
 
-    ``order_cols`` must order rows of a key totally.
+    ``order_cols`` must order rows of a key totally. The laid-out rows are
+    checkpointed so every use sees the same task of each row.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     payload = F.struct(*[F.col(c) for c in [*order_cols, *carry]])
@@ -31,6 +32,7 @@ def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
         .repartitionByRange(n, key, *order_cols)
         .sortWithinPartitions(key, *order_cols)
         .withColumn("_task", F.spark_partition_id())
+        .checkpoint()
     )
     local = Window.partitionBy("_task", key).orderBy(*order_cols)
     running = local.rowsBetween(Window.unboundedPreceding, 0)
