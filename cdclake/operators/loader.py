@@ -16,6 +16,7 @@ which combines map-side instead of gathering a key's rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -139,13 +140,27 @@ def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None =
 
 
 def load_all(patient_csv: DataFrame, appointment_csv: DataFrame, lab_csv: DataFrame,
-             specs: tuple[TableSpec, TableSpec, TableSpec]) -> dict[str, LoadResult]:
-    """Load the three tables, parents before children."""
+             specs: tuple[TableSpec, TableSpec, TableSpec],
+             settle: Callable[[str, LoadResult], LoadResult] | None = None,
+             upto: str | None = None) -> dict[str, LoadResult]:
+    """Load the three tables, parents before children (stopping after ``upto``).
+
+    ``settle`` may materialize each result (for instance write it to a
+    staging folder and read it back) before its accepted keys are used as
+    parents, so parents are computed once.
+    """
+    settle = settle or (lambda _name, result: result)
     patients_spec, appointments_spec, labs_spec = specs
-    patients = load(patient_csv, patients_spec)
-    appointments = load(appointment_csv, appointments_spec, {"patient_id": patients.accepted})
-    labs = load(lab_csv, labs_spec, {
-        "patient_id": patients.accepted,
-        "appointment_id": appointments.accepted,
-    })
-    return {"patients": patients, "appointments": appointments, "lab_results": labs}
+    out = {"patients": settle("patients", load(patient_csv, patients_spec))}
+    if upto == "patients":
+        return out
+    out["appointments"] = settle("appointments", load(
+        appointment_csv, appointments_spec, {"patient_id": out["patients"].accepted}
+    ))
+    if upto == "appointments":
+        return out
+    out["lab_results"] = settle("lab_results", load(lab_csv, labs_spec, {
+        "patient_id": out["patients"].accepted,
+        "appointment_id": out["appointments"].accepted,
+    }))
+    return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from cdclake.functions.labels import op_label, topic_table
 from cdclake.functions.wire import timestamp_to_millis
@@ -50,11 +50,15 @@ def image_record_id(image: Column, table_col: Column, specs: tuple[TableSpec, ..
 
 
 def summary_fields(image: Column, table_col: Column, specs: tuple[TableSpec, ...] = CLINICAL_TABLES) -> list[Column]:
-    """The four display fields of each table, as JSON text (strings unquoted)."""
+    """The four display fields of each table, as JSON text (strings unquoted).
+
+    The image is parsed once into a text map; each field is a map lookup.
+    """
+    fields = F.from_json(image, MapType(StringType(), StringType()))
     out = []
     for i in range(4):
         out.append(_per_table(
-            table_col, {s.name: F.get_json_object(image, f"$.{s.summary_fields[i]}") for s in specs}
+            table_col, {s.name: fields[s.summary_fields[i]] for s in specs}
         ).alias(f"field_{i + 1}"))
     return out
 
@@ -71,9 +75,13 @@ def decoded_images(messages: DataFrame) -> DataFrame:
 def summarise(images: DataFrame) -> DataFrame:
     """One readable line per event: table, operation label, four fields."""
     table = F.col("table_name")
-    return images.select(
+    parsed = images.select(
+        "table_name", "partition", "offset", "op",
+        F.inline(F.array(F.struct(*summary_fields(F.col("image"), table)))),
+    )
+    return parsed.select(
         "table_name", "partition", "offset", op_label("op").alias("operation"),
-        *summary_fields(F.col("image"), table),
+        "field_1", "field_2", "field_3", "field_4",
     )
 
 

@@ -32,23 +32,43 @@ def _csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, CSV_TABLES[table])
 
 
-def loaded(spark: SparkSession, data_dir: str) -> dict[str, LoadResult]:
-    """The three tables typed and validated, parents before children (lazy)."""
+def loaded(spark: SparkSession, data_dir: str, settle=None, upto: str | None = None) -> dict[str, LoadResult]:
+    """The three tables typed and validated, parents before children (lazy
+    unless ``settle`` materializes each result)."""
     return load_all(
         _csv(spark, data_dir, "patients"), _csv(spark, data_dir, "appointments"),
-        _csv(spark, data_dir, "lab_results"), (PATIENTS, APPOINTMENTS, LAB_RESULTS),
+        _csv(spark, data_dir, "lab_results"), (PATIENTS, APPOINTMENTS, LAB_RESULTS), settle, upto,
     )
 
 
+def staged(spark: SparkSession, staging: str):
+    """A ``settle`` step writing each loaded table and its rejects to
+    ``staging`` and reading them back, so children reuse written parents."""
+
+    def stage(table: str, result: LoadResult) -> LoadResult:
+        result.accepted.write.mode("overwrite").parquet(f"{staging}/{table}")
+        result.rejects.write.mode("overwrite").parquet(f"{staging}/_rejects/{table}")
+        return LoadResult(
+            accepted=spark.read.parquet(f"{staging}/{table}"),
+            rejects=spark.read.parquet(f"{staging}/_rejects/{table}"),
+            typed=result.typed,
+        )
+
+    return stage
+
+
 def _target(spark: SparkSession, target: str | None) -> str:
     return target or fresh_dir(spark, "load")
 
 
 def _load_one(spark: SparkSession, data_dir: str, table: str, target: str | None) -> DataFrame:
     root = _target(spark, target)
-    result = loaded(spark, data_dir)[table]
+    staging = f"{root}/_staging/{uuid.uuid4().hex[:12]}"
+    result = loaded(spark, data_dir, staged(spark, staging), upto=table)[table]
     result.rejects.write.mode("overwrite").parquet(f"{root}/_rejects/{table}")
-    return overwrite(result.accepted, f"{root}/{table}")
+    overwrite(result.accepted, f"{root}/{table}")
+    remove_own_folder(spark, staging)
+    return spark.read.parquet(f"{root}/{table}")
 
 
 def load_patients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -72,11 +92,13 @@ def all_rejects(results: dict[str, LoadResult]) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Every refused CSV row with its first reason, written to a quarantine."""
+    """Every refused CSV row with its first reason.
+
+    Runs the load into ``target``: typed tables at ``<target>/<table>`` and
+    the refused rows, raw fields and reason, at ``<target>/_rejects/<table>``.
+    """
     root = _target(spark, target)
-    results = loaded(spark, data_dir)
-    for table in CSV_TABLES:
-        results[table].rejects.write.mode("overwrite").parquet(f"{root}/_rejects/{table}")
+    loaded(spark, data_dir, staged(spark, root))
     parts = [spark.read.parquet(f"{root}/_rejects/{t}").select("table_name", "key_text", "reason") for t in CSV_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -88,11 +110,8 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     folder; only when every one succeeded are the live tables overwritten,
     parents first. A rerun writes identical tables.
     """
-    results = loaded(spark, data_dir)
     staging = f"{target}/_staging/{uuid.uuid4().hex[:12]}"
-    for table in CSV_TABLES:
-        results[table].accepted.write.parquet(f"{staging}/{table}")
-        results[table].rejects.write.parquet(f"{staging}/_rejects/{table}")
+    loaded(spark, data_dir, staged(spark, staging))
     for table in CSV_TABLES:
         spark.read.parquet(f"{staging}/{table}").write.mode("overwrite").parquet(f"{target}/{table}")
         spark.read.parquet(f"{staging}/_rejects/{table}").write.mode("overwrite").parquet(f"{target}/_rejects/{table}")

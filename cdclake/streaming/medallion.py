@@ -123,12 +123,21 @@ def backfill(spark: SparkSession, log: DataFrame, root: str, tables=LAKE_TABLES)
     """Rebuild lake tables in one batch run from a retained log, replacing them.
 
     Each table is overwritten with the rows its stream would produce from the
-    whole log (kept in a batch partition of its own), and the next offset per
-    topic partition is recorded so streams started afterwards resume there.
+    whole log (kept in a batch partition of its own); silver tables apply
+    their rule to the bronze table just written instead of decoding the log
+    again. The next offset per topic partition is recorded so streams
+    started afterwards resume there.
     """
-    for t in tables:
-        (t.rows(log).withColumn(BATCH_COLUMN, F.lit(BACKFILL_BATCH).cast("bigint"))
+    written: dict[str, DataFrame] = {}
+    for t in sorted(tables, key=lambda t: t.layer):
+        if t.layer == "silver" and t.spec.name in written:
+            rows = t.spec.silver_rule(written[t.spec.name])
+        else:
+            rows = t.rows(log)
+        (rows.withColumn(BATCH_COLUMN, F.lit(BACKFILL_BATCH).cast("bigint"))
          .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(t.path(root)))
+        if t.layer == "bronze":
+            written[t.spec.name] = read_lake(spark, t, root)
     (log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
      .write.mode("overwrite").parquet(f"{root.rstrip('/')}/{RESUME_OFFSETS}"))
 
