@@ -99,25 +99,45 @@ def broker_lag(messages: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quantiles: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank quantiles: the smallest value with at least q of the
-    group's values at or below it.
-
-    Values are first counted per distinct value (map-side combined), so the
-    ordered pass per group runs over distinct values, not over rows.
+def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quantiles: dict[str, float],
+                 coarse: int = 1000) -> DataFrame:
+    """Exact nearest-rank quantiles of an integer column: the smallest value
+    with at least q of the group's values at or below it.
+
+    Two passes keep every ordered step small whatever the data size: values
+    are first counted per coarse bucket (``value div coarse``) to find the
+    bucket holding each target rank, then only the target buckets are
+    counted per exact value. Both counts combine map-side, and the ordered
+    passes run over bucket counts, not rows.
     """
-    counts = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*group_cols)
-    ranked = counts.select(
-        *group_cols, value_col,
-        F.sum("_n").over(w).alias("_cum"), F.sum("_n").over(total).alias("_total"),
+    v = F.col(value_col)
+    names = list(quantiles)
+    bucketed = values.select(*group_cols, v.alias("_v"), F.floor(v / coarse).alias("_b"))
+    by_bucket = bucketed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*group_cols)
+    cum = by_bucket.select(
+        *group_cols, "_b", "_n", F.sum("_n").over(upto).alias("_cum"), F.sum("_n").over(whole).alias("_total")
     )
-    aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * q), F.col(value_col))).alias(name)
-        for name, q in quantiles.items()
-    ]
-    return ranked.groupBy(*group_cols).agg(*aggs)
+    targets = []
+    for name, q in quantiles.items():
+        rank = F.ceil(F.col("_total") * q)
+        hit = cum.filter((F.col("_cum") >= rank) & (F.col("_cum") - F.col("_n") < rank)).select(
+            *group_cols, F.lit(name).alias("_q"), "_b", (rank - (F.col("_cum") - F.col("_n"))).alias("_r")
+        )
+        targets.append(hit)
+    target = targets[0]
+    for t in targets[1:]:
+        target = target.unionByName(t)
+    exact = bucketed.join(target.select(*group_cols, "_b").distinct(), [*group_cols, "_b"]).groupBy(
+        *group_cols, "_b", "_v"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*group_cols, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = exact.select(*group_cols, "_b", "_v", F.sum("_n").over(within).alias("_cum"))
+    picked = ranked.join(target, [*group_cols, "_b"]).filter(F.col("_cum") >= F.col("_r")).groupBy(
+        *group_cols
+    ).pivot("_q", names).agg(F.min("_v"))
+    return picked.select(*group_cols, *[F.col(n).cast(values.schema[value_col].dataType).alias(n) for n in names])
 
 
 def bad_message_reason(spec_key: Column) -> Column:

@@ -41,12 +41,14 @@ def dense_number(df: DataFrame, group_cols: list[str], order_cols: list[str], na
 
 
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, name: str = "rank",
-          fanout: int = 64, bucket_key: Column | None = None) -> DataFrame:
+          fanout: int | None = None, bucket_key: Column | None = None) -> DataFrame:
     """The first ``k`` rows per group in ``order``, ranked 1..k.
 
     Candidates are cut to ``k`` per (group, hash bucket) first, so the final
-    per-group ranking sees at most ``k * fanout`` rows whatever the group size.
+    per-group ranking sees at most ``k * fanout`` rows whatever the group
+    size; ``fanout`` defaults to the cluster's parallelism (at least 64).
     """
+    fanout = fanout or max(64, df.sparkSession.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64(bucket_key if bucket_key is not None else F.struct(*df.columns)), F.lit(fanout))
     staged = df.withColumn("_bucket", bucket)
     first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
