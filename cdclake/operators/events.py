@@ -4,10 +4,11 @@ Brokers redeliver: exact repeated rows, and runs of messages re-sent after a
 restart at new offsets. Messages with equal topic, key and value bytes are
 one event, placed at the smallest (partition, offset) of its copies.
 
-Folding is a hash aggregation on the raw bytes. Exact copies inside one
-input partition collapse map-side before the shuffle, and the shuffle is
-spread by the value hash, so a hot record (one key with many distinct
-changes) does not land on one task.
+Folding shuffles once by the hash of (key, value) - so a hot record, one
+key with many distinct changes, spreads over all tasks - and then runs two
+hash aggregations in place: the smallest offset per partition, then the
+offset of the smallest partition. Both keep fixed-width buffers, so no sort
+of the raw bytes is needed.
 """
 
 from __future__ import annotations
@@ -19,17 +20,29 @@ from cdclake.operators.envelope import decode_envelope, is_change_event, key_id
 from cdclake.spec import TableSpec
 
 
+def fold_by(messages: DataFrame, identity: list[str]) -> DataFrame:
+    """One row per distinct ``identity`` at its smallest (partition, offset),
+    with ``copies``: the number of rows folded into it."""
+    per_partition = (
+        messages.repartition(*identity)
+        .groupBy(*identity, "partition")
+        .agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("copies"))
+    )
+    return per_partition.groupBy(*identity).agg(
+        F.min("partition").alias("partition"),
+        F.min_by("offset", "partition").alias("offset"),
+        F.sum("copies").alias("copies"),
+    )
+
+
 def fold_copies(messages: DataFrame) -> DataFrame:
     """One row per event: ``topic, key, value, partition, offset, copies``.
 
     Non-null values are grouped by (topic, key, value), null keys being equal;
     tombstones (null values) are grouped by (topic, partition, offset) only.
     """
-    live = (
-        messages.filter(F.col("value").isNotNull())
-        .groupBy("topic", "key", "value")
-        .agg(F.min(F.struct("partition", "offset")).alias("_pos"), F.count(F.lit(1)).alias("copies"))
-        .select("topic", "key", "value", "_pos.partition", "_pos.offset", "copies")
+    live = fold_by(messages.filter(F.col("value").isNotNull()), ["topic", "key", "value"]).select(
+        "topic", "key", "value", "partition", "offset", "copies"
     )
     tombstones = (
         messages.filter(F.col("value").isNull())
@@ -51,11 +64,7 @@ def table_events(change_log: DataFrame, spec: TableSpec, topic: str | None = Non
     """
     topic = topic or spec.topic()
     messages = change_log.filter((F.col("topic") == topic) & F.col("value").isNotNull())
-    folded = (
-        messages.groupBy("key", "value")
-        .agg(F.min(F.struct("partition", "offset")).alias("_pos"), F.count(F.lit(1)).alias("copies"))
-        .select("key", "value", "_pos.partition", "_pos.offset", "copies")
-    )
+    folded = fold_by(messages, ["key", "value"])
     decoded = decode_envelope(folded, spec).withColumn("key_id", key_id(spec))
     return decoded.filter(is_change_event(F.col("key_id"))).select(
         "key_id", "partition", "offset", "op", "ts_ms", "source_ts_ms", "snapshot",

@@ -110,8 +110,8 @@ def _all_table_events(spark: SparkSession, data_dir: str) -> DataFrame:
     log = change_log(spark, data_dir)
     topics = {s.topic(): s for s in CLINICAL_TABLES}
     msgs = log.filter(F.col("topic").isin(*topics) & F.col("value").isNotNull())
-    folded = msgs.groupBy("topic", "key", "value").agg(F.min(F.struct("partition", "offset")).alias("_pos"))
-    decoded = decode_envelope(folded.select("topic", "key", "value"))
+    folded = msgs.select("topic", "key", "value").dropDuplicates()
+    decoded = decode_envelope(folded)
     keys = sorted({s.key for s in CLINICAL_TABLES})
     parsed_key = F.from_json(F.col("key").cast("string"), StructType([StructField(k, LongType()) for k in keys]))
     key_id = None
