@@ -83,8 +83,9 @@ def patient_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def appointment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status an appointment held and the interval it held it."""
+def _status_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointment events that start a status or delete the row, each with
+    the next such event (``_next``)."""
     order = ["source_ts_ms", "offset", "partition"]
     ev = _timed_events(spark, data_dir, APPOINTMENTS).select(
         "key_id", *order, "op", F.col("after.status").alias("status")
@@ -97,7 +98,12 @@ def appointment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marked = seq.select("key_id", *order, "op", "status", starts.alias("_starts"))
     boundaries = marked.filter(F.col("_starts") | (F.col("op") == "d"))
-    chained = sequence(boundaries, "key_id", order, ["op", "status"])
+    return sequence(boundaries, "key_id", order, ["op", "status", "_starts"])
+
+
+def appointment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status an appointment held and the interval it held it."""
+    chained = _status_boundaries(spark, data_dir)
     return chained.filter("_starts").select(
         F.col("key_id").alias("appointment_id"), "status",
         millis_to_timestamp("source_ts_ms").alias("valid_from"),
@@ -105,6 +111,25 @@ def appointment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How appointments move between statuses: one row per (department,
+    from_status, to_status) with the number of such changes.
+
+    A transition is a status interval ended by the start of another status
+    (not by a delete); the department is the appointment's current one, null
+    when it no longer exists.
+    """
+    chained = _status_boundaries(spark, data_dir)
+    moves = chained.filter(F.col("_starts") & F.col("_next._starts")).select(
+        F.col("key_id").alias("appointment_id"), F.col("status").alias("from_status"),
+        F.col("_next.status").alias("to_status"),
+    )
+    departments = current(spark, data_dir, APPOINTMENTS).select("appointment_id", "department")
+    return moves.join(departments, "appointment_id", "left").groupBy("department", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
 def _all_table_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folded events of the three tables with numeric commit time and key id."""
     log = change_log(spark, data_dir)
@@ -151,3 +176,12 @@ def sample_patients(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE, sa
     return picked.select(
         "patient_id", F.row_number().over(Window.orderBy("_h", "patient_id")).cast("int").alias("rank")
     )
+
+
+def monthly_abnormal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of current lab results flagged abnormal per test and month recorded."""
+    labs = current(spark, data_dir, LAB_RESULTS).filter(F.col("recorded_at").isNotNull())
+    per_month = labs.groupBy("test_name", F.trunc(F.col("recorded_at").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("results"), F.count_if(F.col("is_abnormal")).alias("abnormal"),
+    )
+    return per_month.withColumn("abnormal_pct", F.col("abnormal") * 100.0 / F.col("results"))

@@ -187,3 +187,37 @@ def test_sequence_spreads_a_hot_key(spark):
             assert (r.p, r.n, r._running) == (r.t - 1 if r.t else None, r.t + 1 if r.t < 499 else None, r.t + 1)
         else:
             assert (r.p, r.n, r._running) == (None, None, 1)
+
+
+def test_status_transition_counts(spark, data):
+    d, log = data
+    appts = model.current(log, "appointments")
+    expected = Counter()
+    for k, evs in _ordered(model.table_events(log, "appointments")).items():
+        marks = []
+        for i, e in enumerate(evs):
+            status = e["after"]["status"] if e["after"] else None
+            prev = evs[i - 1] if i else None
+            prev_status = (prev["after"]["status"] if prev and prev["after"] else None)
+            starts = prev is None or prev["op"] == "d" or (e["op"] != "d" and status != prev_status)
+            if starts or e["op"] == "d":
+                marks.append((starts, status))
+        for (s1, st1), (s2, st2) in zip(marks, marks[1:]):
+            if s1 and s2:
+                dept = appts[k]["department"] if k in appts else None
+                expected[(dept, st1, st2)] += 1
+    got = {(r.department, r.from_status, r.to_status): r.transitions for r in hi.status_transition_counts(spark, d).collect()}
+    assert got == dict(expected)
+
+
+def test_monthly_abnormal_rates(spark, data):
+    d, log = data
+    expected = {}
+    for r in model.current(log, "lab_results").values():
+        if r["recorded_at"] is None:
+            continue
+        key = (r["test_name"], r["recorded_at"].date().replace(day=1))
+        n, a = expected.get(key, (0, 0))
+        expected[key] = (n + 1, a + (r["is_abnormal"] is True))
+    got = {(r.test_name, r.month): (r.results, r.abnormal) for r in hi.monthly_abnormal_rates(spark, d).collect()}
+    assert got == expected
