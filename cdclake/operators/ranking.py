@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdclake.operators.sizing import broadcast_if_small
+
 _ROW_BITS = 33
 
 
@@ -20,8 +22,8 @@ def dense_number(df: DataFrame, group_cols: list[str], order_cols: list[str], na
     The rows are range-partitioned and sorted by (group, order), so each
     task holds a contiguous run. A small table of per-task counts (one row
     per task and group present in it) gives each run its base number; it is
-    broadcast, and its size is bounded by tasks x groups, so use this for a
-    few groups (topics, tables, one batch). The order columns must make the
+    broadcast when its size check passes (it is bounded by tasks x groups, so
+    use this for a few groups: topics, tables, one batch). The order columns must make the
     order total within a group.
     """
     keys = [*group_cols, *order_cols]
@@ -34,7 +36,8 @@ def dense_number(df: DataFrame, group_cols: list[str], order_cols: list[str], na
     runs = tagged.groupBy("_task", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(F.broadcast(runs.select("_task", *group_cols, "_base", "_first")), ["_task", *group_cols])
+    bases = runs.select("_task", *group_cols, "_base", "_first").checkpoint()
+    joined = tagged.join(broadcast_if_small(bases), ["_task", *group_cols])
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = joined.withColumn(name, (F.col("_base") + F.col("_idx") - F.col("_first") + start_col).cast("bigint"))
     return numbered.drop("_mono", "_task", "_idx", "_base", "_first")

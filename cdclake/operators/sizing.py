@@ -1,0 +1,19 @@
+"""Broadcasting behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side table may have; beyond it the join shuffles instead.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` as it is.
+
+    Meant for side tables that are small by construction (one row per task
+    or per topic partition); counting them is cheap, and the check keeps a
+    misjudged bound from sending a large table to every executor.
+    """
+    return F.broadcast(df) if df.count() <= limit else df

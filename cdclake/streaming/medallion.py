@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.envelope import bronze
+from cdclake.operators.sizing import broadcast_if_small
 from cdclake.sources.change_log import CHANGE_LOG_SCHEMA, stream_change_log
 from cdclake.sources.lake import read_if_exists, table_path
 from cdclake.spec import CLINICAL_TABLES, TableSpec
@@ -93,10 +94,10 @@ def resume_offsets(spark: SparkSession, root: str) -> DataFrame | None:
 
 def after_backfill(source: DataFrame, offsets: DataFrame | None) -> DataFrame:
     """Drop messages a backfill already wrote. The offsets table has one row
-    per topic partition, so it is broadcast to the stream."""
+    per topic partition; it is broadcast to the stream after a size check."""
     if offsets is None:
         return source
-    joined = source.join(F.broadcast(offsets), ["topic", "partition"], "left")
+    joined = source.join(broadcast_if_small(offsets), ["topic", "partition"], "left")
     kept = joined.filter(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
     return kept.select(*source.columns)
 
