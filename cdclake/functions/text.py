@@ -78,3 +78,23 @@ def normalize_status(col) -> Column:
 def sample_order_key(salt: str, key) -> Column:
     """Lower-case hex MD5 of ``salt:key``; a repeatable pseudo-random order."""
     return F.md5(F.concat(F.lit(f"{salt}:"), _c(key).cast("string")))
+
+
+def full_name(first, last) -> Column:
+    """``first last``, skipping a missing part."""
+    return F.concat_ws(" ", _c(first), _c(last))
+
+
+def titled_name(title: str, last) -> Column:
+    """A form of address such as ``Dr. Lomar``."""
+    return F.format_string(f"{title} %s", _c(last))
+
+
+def email_address(first, last, domain: str) -> Column:
+    """``first.last@domain`` in lower case."""
+    return F.lower(F.concat_ws("@", F.concat_ws(".", _c(first), _c(last)), F.lit(domain)))
+
+
+def round_value(col, digits: int = 2) -> Column:
+    """A measurement rounded half-up to ``digits`` decimals before it is flagged."""
+    return F.round(_c(col), digits)

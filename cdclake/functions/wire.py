@@ -63,3 +63,18 @@ def logical_to_wire(col, kind: str) -> Column:
     if kind == "micros":
         return timestamp_to_micros(col)
     return _c(col)
+
+
+def shift_time(col, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
+    """A zone-less timestamp moved by a number of days, hours and minutes."""
+    return _c(col) + F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes), F.lit(0))
+
+
+def format_time(col, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A timestamp as text in the loader's format."""
+    return F.date_format(_c(col), pattern)
+
+
+def parse_time(col, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text in ``pattern`` to a zone-less timestamp (null when it does not parse)."""
+    return F.try_to_timestamp(_c(col), F.lit(pattern)).cast("timestamp_ntz")

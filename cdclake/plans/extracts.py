@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cdclake.functions.text import sample_order_key
 from cdclake.operators.diff import diff_keyed
 from cdclake.operators.encode import encode_rows
+from cdclake.operators.keyed_updates import update_by_keys
 from cdclake.operators.ranking import dense_number
 from cdclake.operators.state import state_as_of
 from cdclake.plans.common import APPOINTMENTS, events, read_table
@@ -134,10 +135,10 @@ def sampled_status_updates(spark: SparkSession, data_dir: str, out_dir: str | No
     root = out_dir or fresh_dir(spark, "sampled")
     changes.write.mode("overwrite").parquet(f"{root}/changes")
     changed = spark.read.parquet(f"{root}/changes")
-    updated = base.join(changed.select("appointment_id", "new_status"), "appointment_id", "left").select(
-        *[F.coalesce("new_status", "status").alias("status") if c == "status" else F.col(c)
-          for c in APPOINTMENTS.column_names]
-    )
+    completed = update_by_keys(base, changed.filter(F.col("new_status") == "completed"), "appointment_id",
+                               "status", F.lit("completed")).drop("_updated")
+    updated = update_by_keys(completed, changed.filter(F.col("new_status") == "cancelled"), "appointment_id",
+                             "status", F.lit("cancelled")).drop("_updated")
     updated.write.mode("overwrite").parquet(f"{root}/appointments")
     written = spark.read.parquet(f"{root}/appointments")
     encode_rows(written.join(changed.select("appointment_id"), "appointment_id", "left_semi"), APPOINTMENTS, "u") \
