@@ -58,7 +58,7 @@ def parse_timestamp(col) -> Column:
         return F.regexp_extract(c, TIMESTAMP_TEXT, i).cast("int")
 
     return F.when(
-        c.rlike(TIMESTAMP_TEXT),
+        c.rlike(TIMESTAMP_TEXT) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 
