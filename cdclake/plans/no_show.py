@@ -60,7 +60,7 @@ def appointment_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF_
     ).filter(F.col("scheduled_at").isNotNull())
 
 
-def no_show_pipeline() -> Pipeline:
+def no_show_estimator() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="department_key", outputCol="dept_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["dept_idx", "weekday", "age_band"], outputCols=["dept_vec", "weekday_vec", "age_vec"],
@@ -72,7 +72,7 @@ def no_show_pipeline() -> Pipeline:
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    return no_show_pipeline().fit(train.withColumn("age_band", F.col("age_band") + 1))
+    return no_show_estimator().fit(train.withColumn("age_band", F.col("age_band") + 1))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
