@@ -24,15 +24,14 @@ def message_key(spec: TableSpec) -> Column:
     return F.to_json(F.struct(F.col(spec.key).alias(spec.key)), _JSON_OPTIONS)
 
 
-def message_value(spec: TableSpec, op: str | Column = "r") -> Column:
-    """``{"op", "before": null, "after": row, "source": null}`` as JSON text."""
+def message_value(spec: TableSpec, op: str | Column = "r", with_source: bool = True) -> Column:
+    """``{"op", "before": null, "after": row, "source": null}`` as JSON text;
+    ``with_source=False`` leaves the source block out."""
     op_col = F.lit(op) if isinstance(op, str) else op
-    return F.to_json(F.struct(
-        op_col.alias("op"),
-        F.lit(None).cast("string").alias("before"),
-        wire_image(spec).alias("after"),
-        F.lit(None).cast("string").alias("source"),
-    ), _JSON_OPTIONS)
+    fields = [op_col.alias("op"), F.lit(None).cast("string").alias("before"), wire_image(spec).alias("after")]
+    if with_source:
+        fields.append(F.lit(None).cast("string").alias("source"))
+    return F.to_json(F.struct(*fields), _JSON_OPTIONS)
 
 
 def encode_rows(rows: DataFrame, spec: TableSpec, op: str = "r") -> DataFrame:

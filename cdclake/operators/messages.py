@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cdclake.functions.labels import op_label, topic_table
 from cdclake.functions.wire import timestamp_to_millis
@@ -50,15 +50,11 @@ def image_record_id(image: Column, table_col: Column, specs: tuple[TableSpec, ..
 
 
 def summary_fields(image: Column, table_col: Column, specs: tuple[TableSpec, ...] = CLINICAL_TABLES) -> list[Column]:
-    """The four display fields of each table, as JSON text (strings unquoted).
-
-    The image is parsed once into a text map; each field is a map lookup.
-    """
-    fields = F.from_json(image, MapType(StringType(), StringType()))
+    """The four display fields of each table, as JSON text (strings unquoted)."""
     out = []
     for i in range(4):
         out.append(_per_table(
-            table_col, {s.name: fields[s.summary_fields[i]] for s in specs}
+            table_col, {s.name: F.get_json_object(image, f"$.{s.summary_fields[i]}") for s in specs}
         ).alias(f"field_{i + 1}"))
     return out
 
@@ -75,13 +71,9 @@ def decoded_images(messages: DataFrame) -> DataFrame:
 def summarise(images: DataFrame) -> DataFrame:
     """One readable line per event: table, operation label, four fields."""
     table = F.col("table_name")
-    parsed = images.select(
-        "table_name", "partition", "offset", "op",
-        F.inline(F.array(F.struct(*summary_fields(F.col("image"), table)))),
-    )
-    return parsed.select(
+    return images.select(
         "table_name", "partition", "offset", op_label("op").alias("operation"),
-        "field_1", "field_2", "field_3", "field_4",
+        *summary_fields(F.col("image"), table),
     )
 
 
@@ -100,7 +92,7 @@ def broker_lag(messages: DataFrame) -> DataFrame:
 
 
 def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quantiles: dict[str, float],
-                 coarse: int = 1000) -> DataFrame:
+                 coarse: int = 1000, extra: dict[str, tuple[Column, Column]] | None = None) -> DataFrame:
     """Exact nearest-rank quantiles of an integer column: the smallest value
     with at least q of the group's values at or below it.
 
@@ -109,11 +101,21 @@ def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quant
     bucket holding each target rank, then only the target buckets are
     counted per exact value. Both counts combine map-side, and the ordered
     passes run over bucket counts, not rows.
+
+    ``extra`` maps an output name to (per-bucket aggregate over ``_v``,
+    aggregate of that over buckets), so group statistics such as a maximum
+    or a thresholded count come out of the first pass.
     """
     v = F.col(value_col)
     names = list(quantiles)
+    extra = extra or {}
     bucketed = values.select(*group_cols, v.alias("_v"), F.floor(v / coarse).alias("_b"))
-    by_bucket = bucketed.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    by_bucket = bucketed.groupBy(*group_cols, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), *[inner.alias(f"_x_{k}") for k, (inner, _) in extra.items()]
+    ).checkpoint()
+    stats = by_bucket.groupBy(*group_cols).agg(
+        F.sum("_n").alias("_count"), *[outer(f"_x_{k}").alias(k) for k, (_, outer) in extra.items()]
+    )
     upto = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*group_cols)
     cum = by_bucket.select(
@@ -137,7 +139,10 @@ def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quant
     picked = ranked.join(target, [*group_cols, "_b"]).filter(F.col("_cum") >= F.col("_r")).groupBy(
         *group_cols
     ).pivot("_q", names).agg(F.min("_v"))
-    return picked.select(*group_cols, *[F.col(n).cast(values.schema[value_col].dataType).alias(n) for n in names])
+    kind = values.schema[value_col].dataType
+    return stats.join(picked, group_cols, "left").select(
+        *group_cols, "_count", *extra, *[F.col(n).cast(kind).alias(n) for n in names]
+    )
 
 
 def bad_message_reason(spec_key: Column) -> Column:

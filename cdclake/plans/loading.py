@@ -218,7 +218,7 @@ def snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
             F.pmod(F.col(spec.key), F.lit(SNAPSHOT_PARTITIONS)).cast("int").alias("partition"),
             F.col(spec.key).alias("record_id"),
             F.lit("r").alias("op"),
-            message_value(spec, "r").alias("value"),
+            message_value(spec, "r", with_source=False).alias("value"),
         ))
     events = parts[0].unionByName(parts[1]).unionByName(parts[2])
     numbered = dense_number(events, ["topic", "partition"], ["record_id"], "offset")

@@ -115,12 +115,13 @@ def check_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit-to-broker lag per clinical topic: median, p99, max, late count."""
     lag = M.broker_lag(change_log(spark, data_dir).filter(F.col("topic").isin(*clinical_topics())))
-    stats = lag.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"), F.max("lag_ms").alias("max_ms"),
-        F.count_if(F.col("lag_ms") > LATE_MS).alias("late"),
+    ranks = M.nearest_rank(lag, ["topic"], "lag_ms", {"p50_ms": 0.5, "p99_ms": 0.99}, extra={
+        "max_ms": (F.max("_v"), F.max),
+        "late": (F.count_if(F.col("_v") > LATE_MS), F.sum),
+    })
+    return ranks.select(
+        "topic", F.col("_count").alias("messages"), "p50_ms", "p99_ms", "max_ms", F.col("late").cast("bigint").alias("late")
     )
-    ranks = M.nearest_rank(lag, ["topic"], "lag_ms", {"p50_ms": 0.5, "p99_ms": 0.99})
-    return stats.join(ranks, "topic").select("topic", "messages", "p50_ms", "p99_ms", "max_ms", "late")
 
 
 def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,3 +152,8 @@ def test_snapshot_events_offsets(spark, data):
         assert [o for _, o in items] == list(range(len(items)))
         assert all(k % 3 == part for k, _ in items)
     assert len(got) == sum(len(v) for v in accepted.values())
+    for r in spark_rows[:20]:
+        value = json.loads(r.value)
+        assert set(value) == {"op", "before", "after"} and value["op"] == "r" and value["before"] is None
+        table = r.topic.rsplit(".", 1)[1]
+        assert value["after"][model.KEYS[table]] == r.record_id
