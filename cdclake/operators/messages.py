@@ -82,12 +82,16 @@ def broker_lag(messages: DataFrame) -> DataFrame:
 
     Each (topic, partition, offset) counts once. Adds ``source_ts_ms`` and
     ``lag_ms`` = broker time in epoch ms (truncated) minus commit time.
+    Messages are decoded where they are read and only the slim timing
+    columns are shuffled to drop repeated positions (repeats are identical
+    rows, so decoding before or after gives the same result).
     """
-    once = messages.dropDuplicates(["topic", "partition", "offset"])
-    decoded = decode_envelope(once.select("topic", "partition", "offset", "timestamp", "value"))
-    return decoded.filter(F.col("source_ts_ms").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "source_ts_ms",
-        (timestamp_to_millis("timestamp") - F.col("source_ts_ms")).alias("lag_ms"),
+    decoded = decode_envelope(messages.select("topic", "partition", "offset", "timestamp", "value"))
+    timed = decoded.filter(F.col("source_ts_ms").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "source_ts_ms"
+    )
+    return timed.dropDuplicates(["topic", "partition", "offset"]).withColumn(
+        "lag_ms", timestamp_to_millis("timestamp") - F.col("source_ts_ms")
     )
 
 
