@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` as it is.
 
     Meant for side tables that are small by construction (one row per task
     or per topic partition); counting them is cheap, and the check keeps a
     misjudged bound from sending a large table to every executor.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return F.broadcast(df) if df.count() <= limit else df

@@ -221,3 +221,25 @@ def test_monthly_abnormal_rates(spark, data):
         expected[key] = (n + 1, a + (r["is_abnormal"] is True))
     got = {(r.test_name, r.month): (r.results, r.abnormal) for r in hi.monthly_abnormal_rates(spark, d).collect()}
     assert got == expected
+
+
+def test_sequence_and_numbering_without_broadcast(spark, monkeypatch):
+    """Past the size check the side tables are joined by shuffle, with the same result."""
+    from pyspark.sql import functions as F
+
+    from cdclake.operators import sizing
+    from cdclake.operators.ranking import dense_number
+    from cdclake.operators.sequence import sequence
+
+    rows = [(1, i) for i in range(300)] + [(k, 0) for k in range(2, 30)]
+    df = spark.createDataFrame(rows, "k long, t long")
+
+    def run():
+        seq = sequence(df, "k", ["t"], [], partitions=6).select("k", "t", F.col("_next.t").alias("n"), "_running")
+        num = dense_number(df, ["k"], ["t"], "i", partitions=6).select("k", "t", "i")
+        return sorted(tuple(r) for r in seq.collect()), sorted(tuple(r) for r in num.collect())
+
+    broadcast = run()
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+    assert run() == broadcast
+    assert [r[2] for r in broadcast[1] if r[0] == 1] == list(range(300))
