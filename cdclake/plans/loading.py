@@ -233,3 +233,24 @@ def diff_patients_since_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.select("patient_id", "op", "changed_columns")
 
 
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Reload the three CSV tables into a target folder and print the counts.
+
+    python -m cdclake.plans.loading <data_dir> <target>
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Full refresh of the keyed clinical tables.")
+    parser.add_argument("data_dir", help="folder with patient_csv, appointment_csv and lab_csv tables")
+    parser.add_argument("target", help="folder receiving <table> and _rejects/<table>")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("cdclake-full-refresh").getOrCreate()
+    for row in full_refresh_load(spark, args.data_dir, args.target).collect():
+        print(f"{row.table_name}: loaded {row.loaded_rows}, rejected {row.rejected_rows}")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

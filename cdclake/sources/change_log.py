@@ -57,3 +57,26 @@ def stream_change_log(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                 starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+    """Stream change topics from Kafka with the same columns as the file form.
+
+    Needs the Spark Kafka connector on the classpath. Kafka's timestamp is
+    zone-aware; it is turned into the zone-less broker time of the file form
+    in the session zone (UTC with ``session.configure``).
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select(
+        "key", "value", "topic", "partition", "offset",
+        raw["timestamp"].cast("timestamp_ntz").alias("timestamp"), "timestampType",
+    )

@@ -102,20 +102,20 @@ def after_backfill(source: DataFrame, offsets: DataFrame | None) -> DataFrame:
     return kept.select(*source.columns)
 
 
-def run_streams(spark: SparkSession, source_folder: str, root: str, tables=LAKE_TABLES,
-                file_glob: str = "*.parquet", trigger: dict | None = None) -> list[StreamingQuery]:
+def run_streams(spark: SparkSession, source_folder: str | None, root: str, tables=LAKE_TABLES,
+                file_glob: str = "*.parquet", trigger: dict | None = None,
+                source: DataFrame | None = None) -> list[StreamingQuery]:
     """Start the given lake streams from one entry point and wait for them.
 
     With the default ``availableNow`` trigger the queries process everything
     that has landed and stop; with ``processingTime`` they run until one
     fails, which fails the entry point. After a backfill the streams resume
-    past the backfilled offsets.
+    past the backfilled offsets. ``source`` replaces the file stream, for
+    instance with ``sources.change_log.stream_kafka``.
     """
     offsets = resume_offsets(spark, root)
-    queries = [
-        start(spark, t, after_backfill(stream_change_log(spark, source_folder, file_glob), offsets), root, trigger)
-        for t in tables
-    ]
+    messages = source if source is not None else stream_change_log(spark, source_folder, file_glob)
+    queries = [start(spark, t, after_backfill(messages, offsets), root, trigger) for t in tables]
     await_all(queries)
     return queries
 
@@ -163,3 +163,35 @@ def row_counts(spark: SparkSession, root: str, tables=LAKE_TABLES) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run the six lake streams until one fails (or once, with ``--once``).
+
+    python -m cdclake.streaming.medallion <root> (--files <folder> | --kafka <servers>)
+        [--trigger-seconds 15] [--once]
+    """
+    import argparse
+
+    from cdclake.session import configure
+    from cdclake.sources.change_log import stream_kafka
+    from cdclake.spec import clinical_topics
+
+    parser = argparse.ArgumentParser(description="Bronze and silver lake streams.")
+    parser.add_argument("root", help="lake root; tables at <root>/<layer>/<table>")
+    parser.add_argument("--files", help="folder of change-log Parquet files to stream")
+    parser.add_argument("--kafka", help="Kafka bootstrap servers to stream the clinical topics from")
+    parser.add_argument("--trigger-seconds", type=int, default=15)
+    parser.add_argument("--once", action="store_true", help="process what is available, then stop")
+    args = parser.parse_args(argv)
+    if bool(args.files) == bool(args.kafka):
+        parser.error("give exactly one of --files and --kafka")
+    spark = configure(SparkSession.builder.appName("cdclake-lake-streams").getOrCreate())
+    source = stream_kafka(spark, args.kafka, clinical_topics()) if args.kafka else None
+    trigger = AVAILABLE_NOW if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+    run_streams(spark, args.files, args.root, LAKE_TABLES, trigger=trigger, source=source)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -160,3 +160,20 @@ def test_hourly_counts_over_arrivals(spark, sf001, workdir):
         hour = (model.EPOCH + model.timedelta(milliseconds=ts)).replace(minute=0, second=0, microsecond=0)
         expected[(r["topic"].rsplit(".", 1)[1], env["op"], hour)] += 1
     assert got == dict(expected)
+
+
+def test_stream_command_runs_once(spark, odd, workdir):
+    from cdclake.streaming import medallion
+
+    landing = f"{workdir}/landing"
+    read_change_log(spark, odd).write.parquet(landing)
+    assert medallion.main([f"{workdir}/lake", "--files", landing, "--once"]) == 0
+    counts = {(r.layer, r.table_name): r.row_count for r in row_counts(spark, f"{workdir}/lake").collect()}
+    assert counts[("bronze", "lab_results")] == len(model.bronze(model.rows(odd, "change_log"), "lab_results"))
+
+
+def test_load_command(spark, odd, workdir, capsys):
+    from cdclake.plans import loading
+
+    assert loading.main([odd, f"{workdir}/t"]) == 0
+    assert "patients: loaded" in capsys.readouterr().out
