@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cdclake.session import configure, fresh_dir
-from cdclake.sources.change_log import stream_change_log
+from cdclake.sources.change_log import retained_log_files, stream_change_log
 from cdclake.spec import APPOINTMENTS
 from cdclake.streaming.dedupe import DedupedStream
 from cdclake.streaming.hourly import HourlyChanges
 from cdclake.streaming.medallion import await_all
 from cdclake.streaming.upsert import CurrentTable
 
-LOG_FILES = "change_log.parquet"
-
 
 def run_current_appointments(spark: SparkSession, source_folder: str, root: str,
                              file_glob: str = "*.parquet", trigger: dict | None = None) -> CurrentTable:
@@ -45,16 +43,19 @@ def run_hourly(spark: SparkSession, source_folder: str, root: str,
 def stream_current_appointments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a current appointments table from the stream; return it."""
     configure(spark)
-    return run_current_appointments(spark, data_dir, root or fresh_dir(spark, "upsert"), LOG_FILES).read()
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_current_appointments(spark, folder, root or fresh_dir(spark, "upsert"), glob).read()
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append each change event once from the stream; return the output table."""
     configure(spark)
-    return run_dedupe(spark, data_dir, root or fresh_dir(spark, "dedupe"), LOG_FILES).read()
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_dedupe(spark, folder, root or fresh_dir(spark, "dedupe"), glob).read()
 
 
 def changes_per_hour(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream hourly change counts per table and operation; return the table."""
     configure(spark)
-    return run_hourly(spark, data_dir, root or fresh_dir(spark, "hourly"), LOG_FILES).read()
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_hourly(spark, folder, root or fresh_dir(spark, "hourly"), glob).read()

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from cdclake.operators.checks import check_rows
 from cdclake.plans.common import APPOINTMENTS, change_log, current
 from cdclake.session import configure, fresh_dir
+from cdclake.sources.change_log import retained_log_files
 from cdclake.sources.lake import has_commit_record, path_exists, remove_own_folder
 from cdclake.streaming.medallion import (
     LAKE_TABLES, backfill, lake_table, read_lake, row_counts, run_streams,
 )
 
-LOG_FILES = "change_log.parquet"
+
+
+def _run(spark: SparkSession, data_dir: str, root: str, tables):
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_streams(spark, folder, root, tables, glob)
 
 
 def _root(spark: SparkSession, root: str | None) -> str:
@@ -30,7 +35,7 @@ def _root(spark: SparkSession, root: str | None) -> str:
 def _one(spark: SparkSession, data_dir: str, layer: str, table: str, root: str | None) -> DataFrame:
     root = _root(spark, root)
     t = lake_table(layer, table)
-    run_streams(spark, data_dir, root, [t], LOG_FILES)
+    _run(spark, data_dir, root, [t])
     return read_lake(spark, t, root)
 
 
@@ -67,7 +72,7 @@ def stream_silver_abnormal_lab_results(spark: SparkSession, data_dir: str, root:
 def bronze_silver_streams(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the six streams from one entry point; report rows per lake table."""
     root = _root(spark, root)
-    run_streams(spark, data_dir, root, LAKE_TABLES, LOG_FILES)
+    _run(spark, data_dir, root, LAKE_TABLES)
     return row_counts(spark, root)
 
 
@@ -95,7 +100,7 @@ def silver_row_checks(spark: SparkSession, root: str) -> DataFrame:
 def check_lake_layer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """After the six streams ran, each silver table holds committed data."""
     root = _root(spark, root)
-    run_streams(spark, data_dir, root, LAKE_TABLES, LOG_FILES)
+    _run(spark, data_dir, root, LAKE_TABLES)
     return silver_row_checks(spark, root)
 
 
@@ -117,9 +122,9 @@ def replay_safe_bronze_append(spark: SparkSession, data_dir: str, root: str | No
     and return the table: the retry must not add rows."""
     root = _root(spark, root)
     t = lake_table("bronze", "lab_results")
-    (query,) = run_streams(spark, data_dir, root, [t], LOG_FILES)
+    (query,) = _run(spark, data_dir, root, [t])
     _drop_commit(spark, t.checkpoint(root), _last_batch(query))
-    run_streams(spark, data_dir, root, [t], LOG_FILES)
+    _run(spark, data_dir, root, [t])
     return read_lake(spark, t, root)
 
 

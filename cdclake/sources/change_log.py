@@ -59,6 +59,17 @@ def stream_change_log(
     return reader.parquet(folder)
 
 
+def retained_log_files(spark: SparkSession, data_dir: str, name: str = "change_log") -> tuple[str, str]:
+    """(folder, file glob) to stream a retained log stored as ``<name>.parquet``,
+    whether that is one file or a folder of part files."""
+    from cdclake.sources.lake import is_folder
+
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                  starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
     """Stream change topics from Kafka with the same columns as the file form.
