@@ -58,13 +58,14 @@ def key_id(spec: TableSpec, key_col: str = "key") -> Column:
     return F.from_json(F.col(key_col).cast("string"), schema)[spec.key]
 
 
-def decode_envelope(messages: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_before: bool = True) -> DataFrame:
     """Append the decoded envelope to each message row.
 
     Added columns: ``is_object`` (the value is UTF-8 JSON with an object at
     top level), ``op``, ``ts_ms``, ``source_ts_ms``, ``snapshot``, the raw
     image texts ``before_json`` / ``after_json``, and - when a spec is given -
-    the typed images ``before`` / ``after`` (else null strings).
+    the typed images ``before`` / ``after`` (else null strings). Callers that
+    never read ``before`` pass ``with_before=False`` to skip its parse.
     """
     base = messages.columns
     text = value_text()
@@ -91,7 +92,7 @@ def decode_envelope(messages: DataFrame, spec: TableSpec | None = None) -> DataF
         after_json.alias("after_json"),
         F.inline(F.array(F.struct(
             F.when(is_json_object(source_json), F.from_json(source_json, _SOURCE)).alias("_source"),
-            row_image(before_json, spec).alias("before"),
+            (row_image(before_json, spec) if with_before else row_image(before_json, None)).alias("before"),
             row_image(after_json, spec).alias("after"),
         ))),
     )
@@ -123,7 +124,7 @@ def bronze(messages: DataFrame, spec: TableSpec, topic: str | None = None) -> Da
     none. The log is kept as it is, repeats included. Stateless: no shuffle.
     """
     topic = topic or spec.topic()
-    decoded = decode_envelope(messages.filter(F.col("topic") == topic).select("value"), spec)
+    decoded = decode_envelope(messages.filter(F.col("topic") == topic).select("value"), spec, with_before=False)
     return decoded.filter(F.col("is_object") & F.col("after").isNotNull()).select(
         "op", *[F.col("after")[c].alias(c) for c in spec.column_names]
     )

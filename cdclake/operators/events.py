@@ -60,12 +60,13 @@ def table_events(change_log: DataFrame, spec: TableSpec, topic: str | None = Non
     whose value is a JSON object with op ``r``, ``c``, ``u`` or ``d`` and an
     object ``after`` unless a delete. Columns: ``key_id, partition, offset,
     op, ts_ms, source_ts_ms, snapshot, before, after, copies`` and the raw
-    ``key`` / ``value``.
+    ``key`` / ``value``; ``before`` is left unparsed (null), as state and
+    history read only ``after``.
     """
     topic = topic or spec.topic()
     messages = change_log.filter((F.col("topic") == topic) & F.col("value").isNotNull())
     folded = fold_by(messages, ["key", "value"])
-    decoded = decode_envelope(folded, spec).withColumn("key_id", key_id(spec))
+    decoded = decode_envelope(folded, spec, with_before=False).withColumn("key_id", key_id(spec))
     return decoded.filter(is_change_event(F.col("key_id"))).select(
         "key_id", "partition", "offset", "op", "ts_ms", "source_ts_ms", "snapshot",
         "before", "after", "copies", "key", "value",

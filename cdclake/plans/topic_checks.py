@@ -142,7 +142,7 @@ def quarantined_messages(change: DataFrame) -> DataFrame:
     parts = []
     for spec in CLINICAL_TABLES:
         msgs = change.filter((F.col("topic") == spec.topic()) & F.col("value").isNotNull())
-        decoded = decode_envelope(msgs.select("topic", "partition", "offset", "key", "value"), spec)
+        decoded = decode_envelope(msgs.select("topic", "partition", "offset", "key", "value"), spec, with_before=False)
         usable_delete = F.col("is_object") & F.coalesce(F.col("op") == "d", F.lit(False))
         reason = M.bad_message_reason(F.col("after")[spec.key])
         parts.append(
