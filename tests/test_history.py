@@ -3,7 +3,7 @@
 import hashlib
 import math
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 

@@ -1,6 +1,5 @@
 """The consistency report and the no-show model."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from cdclake.plans import no_show, report
