@@ -21,6 +21,7 @@ from cdclake.sources.lake import read_if_exists
 from cdclake.spec import clinical_topics
 
 RESULT_SCHEMA = "table_name string, op string, hour_start timestamp_ntz, events bigint"
+HOUR_MS = 3_600_000
 
 
 def hourly_counts(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def hourly_counts(messages: DataFrame, topics: list[str] | None = None) -> DataF
     ev = decoded.filter(F.col("is_object") & F.col("op").isin(*CHANGE_OPS) & F.col("source_ts_ms").isNotNull())
     return ev.groupBy(
         topic_table("topic").alias("table_name"), "op",
-        F.date_trunc("hour", millis_to_timestamp("source_ts_ms")).alias("hour_start"),
+        millis_to_timestamp(F.floor(F.col("source_ts_ms") / HOUR_MS) * HOUR_MS).alias("hour_start"),
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
