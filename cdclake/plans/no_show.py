@@ -3,9 +3,11 @@
 Past appointments (before the reference date) of the current appointments
 table are labelled 1 when they ended as a no-show and 0 when completed or
 cancelled. Features are the department, the hour and weekday of the slot,
-the patient's age band, whether notes were left, and the patient's own
-no-show history among their other past appointments (smoothed towards the
-overall rate, leaving the appointment itself out). A logistic regression
+the patient's age band, whether notes were left, the booking lead time (days
+from the appointment's create event to its slot; unknown for rows that only
+appear in the initial snapshot), and the patient's own no-show history among
+their other past appointments (smoothed towards the overall rate, leaving
+the appointment itself out). A logistic regression
 from Spark ML is trained on the past and scores every appointment still
 scheduled on or after the reference date.
 """
@@ -20,17 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdclake.functions.text import normalize_status
-from cdclake.functions.wire import date_to_days
-from cdclake.plans.common import APPOINTMENTS, PATIENTS, current
+from cdclake.functions.wire import date_to_days, timestamp_to_millis
+from cdclake.plans.common import APPOINTMENTS, PATIENTS, current, events
 from cdclake.spec import AS_OF_DATE, DAYS_PER_YEAR
 
 OUTCOMES = ("completed", "cancelled", "no_show")
 PRIOR_WEIGHT = 5.0
+DAY_MS = 86_400_000
 
 
 def appointment_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DATE) -> DataFrame:
     """Current appointments with outcome label (past ones) and model features."""
     appts = current(spark, data_dir, APPOINTMENTS).withColumn("_status", normalize_status(F.col("status")))
+    booked = events(spark, data_dir, APPOINTMENTS).filter(F.col("op") == "c").groupBy(
+        F.col("key_id").alias("appointment_id")
+    ).agg(F.min("source_ts_ms").alias("_booked_ms"))
+    appts = appts.join(booked, "appointment_id", "left")
     patients = current(spark, data_dir, PATIENTS).select(
         "patient_id",
         F.floor((F.unix_date(F.lit(as_of).cast("date")) - date_to_days("date_of_birth")) / DAYS_PER_YEAR).alias("_age"),
@@ -56,6 +63,10 @@ def appointment_features(spark: SparkSession, data_dir: str, as_of: str = AS_OF_
         F.dayofweek("scheduled_at").cast("double").alias("weekday"),
         F.coalesce(F.least(F.greatest(F.floor(F.col("_age") / 10), F.lit(0)), F.lit(10)), F.lit(-1)).cast("double").alias("age_band"),
         F.col("notes").isNotNull().cast("double").alias("has_notes"),
+        F.coalesce(F.greatest(
+            (timestamp_to_millis("scheduled_at") - F.col("_booked_ms")) / DAY_MS, F.lit(0.0)
+        ), F.lit(-1.0)).alias("lead_days"),
+        F.col("_booked_ms").isNotNull().cast("double").alias("has_lead"),
         ((others_ns + PRIOR_WEIGHT * rate) / (others_n + PRIOR_WEIGHT)).alias("patient_rate"),
     ).filter(F.col("scheduled_at").isNotNull())
 
@@ -65,7 +76,8 @@ def no_show_estimator() -> Pipeline:
         StringIndexer(inputCol="department_key", outputCol="dept_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["dept_idx", "weekday", "age_band"], outputCols=["dept_vec", "weekday_vec", "age_vec"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["dept_vec", "weekday_vec", "age_vec", "hour", "has_notes", "patient_rate"],
+        VectorAssembler(inputCols=["dept_vec", "weekday_vec", "age_vec", "hour", "has_notes", "lead_days", "has_lead",
+                                   "patient_rate"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
