@@ -108,6 +108,7 @@ def test_export_keeps_awkward_text(spark, workdir):
     from cdclake.spec import PATIENTS
     from datetime import date, datetime
 
+    # Made-up patients for the test, with a comma, quotes, non-ASCII letters and a line break in text.
     rows = [(1, 'Zoë, "Jr"', "Ångström", date(1960, 2, 29), "F", None, "1 2 3", datetime(2020, 1, 1, 8, 0, 0), True),
             (2, "line\nbreak", "", None, None, "a@b.c", None, None, None)]
     df = spark.createDataFrame(rows, "patient_id bigint, first_name string, last_name string, date_of_birth date, "
