@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdclake.operators.linkage import connected_groups
-from cdclake.plans.common import PATIENTS, current
+from cdclake.plans.common import APPOINTMENTS, LAB_RESULTS, PATIENTS, current
 
 
 def identity_tokens(patients: DataFrame) -> DataFrame:
@@ -30,3 +30,23 @@ def patient_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.filter(F.col("group_size") >= 2).select(
         F.col("node").alias("patient_id"), "group_id", "group_size"
     )
+
+
+def patient_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging each duplicate group into its smallest id would move:
+    one row per current appointment or lab result of a non-surviving member,
+    ``child_table, child_id, from_patient_id, to_patient_id``."""
+    groups = patient_duplicate_groups(spark, data_dir)
+    moving = groups.filter(F.col("patient_id") != F.col("group_id")).select(
+        "patient_id", F.col("group_id").alias("to_patient_id")
+    )
+    appts = current(spark, data_dir, APPOINTMENTS).select(
+        F.lit("appointments").alias("child_table"), F.col("appointment_id").alias("child_id"), "patient_id"
+    )
+    labs = current(spark, data_dir, LAB_RESULTS).select(
+        F.lit("lab_results").alias("child_table"), F.col("result_id").alias("child_id"), "patient_id"
+    )
+    children = appts.unionByName(labs)
+    return children.join(moving, "patient_id").select(
+        "child_table", "child_id", F.col("patient_id").alias("from_patient_id"), "to_patient_id"
+    )

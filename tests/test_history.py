@@ -243,3 +243,15 @@ def test_sequence_and_numbering_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
     assert run() == broadcast
     assert [r[2] for r in broadcast[1] if r[0] == 1] == list(range(300))
+
+
+def test_patient_merge_plan(spark, data):
+    d, log = data
+    groups = {r.patient_id: r.group_id for r in pa.patient_duplicate_groups(spark, d).collect()}
+    expected = set()
+    for table, key in (("appointments", "appointment_id"), ("lab_results", "result_id")):
+        for k, row in model.current(log, table).items():
+            p = row["patient_id"]
+            if p in groups and groups[p] != p:
+                expected.add((table, k, p, groups[p]))
+    assert {tuple(r) for r in pa.patient_merge_plan(spark, d).collect()} == expected
