@@ -3,9 +3,9 @@
 A Structured Streaming aggregation: redelivered copies are dropped with the
 built-in streaming de-duplication on (topic, key, value), events are
 decoded, and counts per (table, op, commit hour) are kept in the state
-store. No watermark is set, so an event however late still updates its
-hour; the full, small result table (tables x ops x hours) is rewritten on
-every micro-batch, which makes a retried batch harmless.
+store (RocksDB). No watermark is set, so an event however late still
+updates its hour; the full, small result table (tables x ops x hours) is
+rewritten on every micro-batch, which makes a retried batch harmless.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from cdclake.spec import clinical_topics
 
 RESULT_SCHEMA = "table_name string, op string, hour_start timestamp_ntz, events bigint"
 HOUR_MS = 3_600_000
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hourly_counts(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -47,14 +49,26 @@ class HourlyChanges:
         batch.write.mode("overwrite").parquet(self.path)
 
     def start(self, messages: DataFrame, trigger: dict | None = None, name: str = "changes_per_hour") -> StreamingQuery:
-        return (
-            hourly_counts(messages).writeStream.queryName(name)
-            .outputMode("complete")
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._write)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        """Start the query with its state in RocksDB (kept on local disk, off
+        the JVM heap), since the seen-event state grows with the log. The
+        provider is recorded in the checkpoint, so restarts keep it; the
+        session's own setting is restored once the query has started."""
+        previous = self.spark.conf.get(STATE_STORE_CONF, None)
+        self.spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        try:
+            return (
+                hourly_counts(messages).writeStream.queryName(name)
+                .outputMode("complete")
+                .option("checkpointLocation", self.checkpoint)
+                .foreachBatch(self._write)
+                .trigger(**(trigger or {"availableNow": True}))
+                .start()
+            )
+        finally:
+            if previous is None:
+                self.spark.conf.unset(STATE_STORE_CONF)
+            else:
+                self.spark.conf.set(STATE_STORE_CONF, previous)
 
     def read(self) -> DataFrame:
         df = read_if_exists(self.spark, self.path)
