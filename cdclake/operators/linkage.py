@@ -1,41 +1,71 @@
-"""Record linkage: connected groups of records sharing an identifier.
-
-Records and identifier values form a bipartite graph; groups are its
-connected components, labelled by the smallest record id. Labels propagate
-in rounds - each identifier takes the smallest label of its records, each
-record the smallest label of its identifiers - until nothing changes. Both
-steps are hash aggregations that combine map-side, so an identifier shared
-by a huge number of records does not gather them in one task. Each round's
-labels are checkpointed to cut the lineage.
+"""Record linkage: connected groups of records.
+
+Components are found by randomised contraction: in every round each node
+points to the neighbour (or itself) that comes first in an order drawn anew
+for that round, and the edges move to the nodes pointed to. A constant share
+of the nodes disappears per round whatever the graph's shape, so a chain of a
+thousand links or a hub with millions of them both settle in a few rounds,
+and the rounds end when no edge is left. Picking the first neighbour is an
+aggregation that combines map-side; the joins have plain shuffles on both
+sides, which adaptive execution splits where a hub makes them uneven. Each
+round is checkpointed, so a lost executor costs one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+
+def _drawn(column: str, draw: int) -> Column:
+    """The node behind its place in the order of one draw."""
+    return F.struct(F.xxhash64(F.lit(draw), column).alias("place"), F.col(column).alias("node"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (columns ``a``, ``b``).
+
+    ``component`` is one node of the component, the same for all its nodes.
+    Loops and repeated edges are harmless, edges with a null end are ignored,
+    and no edges give no rows.
+    """
+    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        step = (
+            both.groupBy("a").agg(F.min(_drawn("b", len(steps))).alias("first"))
+            .select(F.col("a").alias("node"), F.least("first", _drawn("a", len(steps)))["node"].alias("to"))
+            .checkpoint()
+        )
+        steps.append(step)
+        edges = (
+            edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("to_a")), "a")
+            .join(step.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b")
+            .where("to_a <> to_b")
+            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+            .distinct().checkpoint()
+        )
+    if not steps:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = steps.pop().withColumnRenamed("to", "component")
+    while steps:
+        later = found.select(F.col("node").alias("to"), "component")
+        found = steps.pop().join(later, "to", "left").select("node", F.coalesce("component", "to").alias("component"))
+        found = found.checkpoint()
+    return found
 
 
 def connected_groups(links: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """``node, group_id, group_size`` for every node linked to at least one token.
 
-    ``links`` holds one row per (node, token) pair; nodes are integers.
+    ``links`` holds one row per (node, token) pair; nodes are integers, and
+    nodes that share a token, directly or through others, form a group named
+    after its smallest node.
     """
-    edges = links.select(F.col(node).alias("node"), F.col(token).alias("token")).dropDuplicates().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        token_label = edges.join(labels, "node").groupBy("token").agg(F.min("label").alias("label"))
-        proposed = edges.join(token_label, "token").groupBy("node").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("group_id"), "group_size")
+    record = F.concat(F.lit("r"), F.col(node).cast("string"))
+    edges = links.select(record.alias("a"), F.concat(F.lit("t"), F.col(token).cast("string")).alias("b"))
+    members = connected_components(edges).where("node like 'r%'").select(
+        F.expr("substr(node, 2)").cast(links.schema[node].dataType).alias("node"), "component")
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return members.join(groups, "component").select("node", "group_id", "group_size")
