@@ -54,12 +54,15 @@ def word_encoder(tokenizer_file: str) -> WordMemo:
     def ids(word: bytes) -> bytes:
         if word[-1:] in (b",", b".") and word[:-1].isalpha():
             return memo[word[:-1]] + memo[word[-1:]]
-        if word.isalpha() and not word.islower():
+        if not word.isalpha():
+            found = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        elif word.islower():  # nothing to normalise or to cut
+            found = [token.id for token in tokenizer.model.tokenize(word.decode())]
+        else:
             return memo[word.lower()]
-        found = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(found, "<i4").tobytes()
 
-    memo = WordMemo(ids)
+    memo = WordMemo(ids, limit=800_000)
     return memo
 
 
