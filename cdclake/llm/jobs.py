@@ -11,14 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdclake.llm.conversations import rotate_perspectives
 from cdclake.llm.decontaminate import benchmark_leaks
 from cdclake.llm.language_id import language_of, language_samples
 from cdclake.llm.mixing import mix_sources
+from cdclake.llm.nearest import nearest_rows
+from cdclake.llm.piece_counts import piece_count
+from cdclake.llm.quality import fit_quality, quality_of
+from cdclake.llm.recurrent_lm import score_documents
 from cdclake.llm.simhash import near_duplicate_groups
 from cdclake.llm.token_files import token_index, tokenizer_path, write_token_files
 from cdclake.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +66,33 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     write_token_files(table(spark, data_dir, "documents"), path, tokenizer_path(TOKENIZER))
     return token_index(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    return nearest_rows(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learnt from nine tenths of them."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(10, 0)
+    return score_documents(docs, docs.where(~held_out), {"held_out": held_out})
+
+
+def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a piece vocabulary."""
+    return table(spark, data_dir, "documents").select("doc_id", piece_count("text", tokenizer_path(PIECES)).alias("n_tokens"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from labels of four fifths of them."""
+    docs, metadata = table(spark, data_dir, "documents"), ["n_chars"]
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    machine = fit_quality(docs.where(~in_fold(5, 0)).join(labels, "doc_id"), metadata)
+    scored = docs.select("doc_id", in_fold(5, 0).alias("held_out"), quality_of(machine, "text", metadata).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from each participant's side."""
+    return rotate_perspectives(table(spark, data_dir, "conversations"))
