@@ -8,7 +8,8 @@ thousand links or a hub with millions of them both settle in a few rounds,
 and the rounds end when no edge is left. Picking the first neighbour is an
 aggregation that combines map-side; the joins have plain shuffles on both
 sides, which adaptive execution splits where a hub makes them uneven. Each
-round is checkpointed, so a lost executor costs one round.
+round is written to the shared work folder and read back, so a lost executor
+costs one round and query plans stay short.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdclake.session import written
+
 
 def _drawn(column: str, draw: int) -> Column:
     """The node behind its place in the order of one draw."""
@@ -29,22 +32,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops and repeated edges are harmless, edges with a null end are ignored,
     and no edges give no rows.
     """
-    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    edges = written(edges.select("a", "b").where("a <> b").distinct(), "links")
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        step = (
+        step = written(
             both.groupBy("a").agg(F.min(_drawn("b", len(steps))).alias("first"))
-            .select(F.col("a").alias("node"), F.least("first", _drawn("a", len(steps)))["node"].alias("to"))
-            .checkpoint()
+            .select(F.col("a").alias("node"), F.least("first", _drawn("a", len(steps)))["node"].alias("to")),
+            "steps",
         )
         steps.append(step)
-        edges = (
+        edges = written(
             edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("to_a")), "a")
             .join(step.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b")
             .where("to_a <> to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .distinct().checkpoint()
+            .distinct(),
+            "links",
         )
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -52,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while steps:
         later = found.select(F.col("node").alias("to"), "component")
         found = steps.pop().join(later, "to", "left").select("node", F.coalesce("component", "to").alias("component"))
-        found = found.checkpoint()
+        found = written(found, "groups")
     return found
 
 
