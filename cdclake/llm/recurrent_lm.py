@@ -36,6 +36,7 @@ COUNTED_WORDS = 200_000
 SAMPLE_DOCUMENTS = 2_000
 SMOOTHING = 0.1
 END = b""
+COUNT_BITS = 48
 
 
 def word_class(word: bytes) -> int:
@@ -140,26 +141,31 @@ class GatedModel:
                 square += 0.01 * (g * g - square)
                 self.weights[name] -= step * (mean / (1 - 0.9 ** (at + 1))) / (np.sqrt(square / (1 - 0.99 ** (at + 1))) + 1e-6)
 
-    def score(self, documents: list[np.ndarray], window: int = 16, together: int = 2_000) -> np.ndarray:
-        """Natural log probability of each document, all its tokens counted."""
+    def score(self, documents: list[np.ndarray], together: int = 4_000, predicted: int = 16_384) -> np.ndarray:
+        """Natural log probability of each document, all its tokens counted.
+
+        ``together`` documents are read side by side, longest first, and their
+        states turned into probabilities whenever ``predicted`` have gathered.
+        """
         found = np.zeros(len(documents))
         by_length = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
         for first in range(0, len(by_length), together):
             rows = by_length[first:first + together]
             lengths = np.array([len(documents[i]) for i in rows])
             offsets, text = np.concatenate([[0], np.cumsum(lengths)[:-1]]), np.concatenate([documents[i] for i in rows])
-            state, last, total = np.zeros((len(rows), self.units), "f4"), np.zeros(len(rows), np.int64), np.zeros(len(rows))
-            for start in range(0, int(lengths[0]), window):
-                states, tokens, owners = [], [], []
-                for t in range(start, min(start + window, int(lengths[0]))):
-                    live = int(np.searchsorted(-lengths, -t, side="left"))  # documents longer than t come first
-                    state = self.step(state[:live], last[:live])[0]
-                    last = text[offsets[:live] + t]
-                    states.append(state)
-                    tokens.append(last)
-                    owners.append(np.arange(live))
-                logs, _ = self.log_probabilities(np.concatenate(states), np.concatenate(tokens))
-                total += np.bincount(np.concatenate(owners), logs, minlength=len(rows))
+            live = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # documents longer than t
+            state, last, waiting = np.zeros((len(rows), self.units), "f4"), np.zeros(len(rows), np.int64), []
+            total, gathered = np.zeros(len(rows)), 0
+            for t, n in enumerate(live.tolist()):
+                state = self.step(state[:n], last[:n])[0]
+                last = text[offsets[:n] + t]
+                waiting.append((state, last))
+                gathered += n
+                if gathered >= predicted or t + 1 == len(live):
+                    logs, _ = self.log_probabilities(*map(np.concatenate, zip(*waiting)))
+                    owners = np.concatenate([np.arange(len(tokens)) for _, tokens in waiting])
+                    total += np.bincount(owners, logs, minlength=len(rows))
+                    waiting, gathered = [], 0
             found[rows] = total
         return found
 
@@ -192,16 +198,17 @@ class Scorer:
 
 @lru_cache(maxsize=1)
 def _word_values(scorer: Broadcast) -> WordMemo:
-    """``memo[word]``: its outcome and its count, -1 where only the word table has it."""
+    """``memo[word]``: its outcome above ``COUNT_BITS`` bits with its count plus one, zero where only the word table has it."""
     known = scorer.value
-    return WordMemo(lambda word: (known.outcome(word), known.counts.get(word, -1)))
+    return WordMemo(lambda word: known.outcome(word) << COUNT_BITS | known.counts.get(word, -1) + 1)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, count`` over all texts; the empty word stands for the documents' ends."""
-    folded = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select(F.explode(F.split(folded, r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    words = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("said")).where("said <> ''")
+    # Case is folded after counting: on every distinct word once, not on all texts.
+    folded = F.translate("said", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    counted = words.groupBy("said").agg(F.count(F.lit(1)).alias("n")).groupBy(folded.alias("word")).agg(F.sum("n").alias("count"))
     return counted.union(docs.agg(F.count(F.lit(1)).alias("count")).where("count > 0").select(F.lit(""), "count"))
 
 
@@ -246,7 +253,8 @@ def score_documents(docs: DataFrame, training: DataFrame, carry: dict[str, Colum
             documents = []
             for text in batch.column("_text"):
                 tokens = known.tokens(text.as_py())
-                outcomes, seen = np.array([values[word] for word in tokens]).T
+                packed = np.fromiter(map(values.__getitem__, tokens), np.int64, len(tokens))
+                outcomes, seen = packed >> COUNT_BITS, (packed & ((1 << COUNT_BITS) - 1)) - 1
                 rare = Counter(tokens[i] for i in np.flatnonzero(seen < 0))
                 in_rest = outcomes == known.model.starts[known.model.class_of[outcomes]]
                 in_rest[-1] = False
