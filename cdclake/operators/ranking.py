@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdclake.operators.sizing import broadcast_if_small
 
 _ROW_BITS = 33
 
@@ -37,7 +36,7 @@ def dense_number(df: DataFrame, group_cols: list[str], order_cols: list[str], na
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     bases = runs.select("_task", *group_cols, "_base", "_first").checkpoint()
-    joined = tagged.join(broadcast_if_small(bases), ["_task", *group_cols])
+    joined = tagged.join(bases, ["_task", *group_cols])
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = joined.withColumn(name, (F.col("_base") + F.col("_idx") - F.col("_first") + start_col).cast("bigint"))
     return numbered.drop("_mono", "_task", "_idx", "_base", "_first")

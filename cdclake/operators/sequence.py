@@ -6,8 +6,8 @@ the rows are range-partitioned on (key, order) instead, so a hot key's rows
 spread over several consecutive tasks. Neighbours and running sums are
 computed per (task, key) and then stitched across task boundaries using a
 small table of the keys that open or close a task - at most two per task,
-so its size is bounded by the partition count; it is broadcast once its
-row count is checked.
+so its size is bounded by the partition count, and adaptive execution
+broadcasts it when its bytes allow.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdclake.operators.sizing import broadcast_if_small
 
 
 def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
@@ -48,7 +47,7 @@ def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
     runs = laid.groupBy("_task", key).agg(
         F.min("_payload").alias("_first"), F.max("_payload").alias("_last"), F.sum("_w").alias("_wsum")
     )
-    ends = broadcast_if_small(laid.groupBy("_task").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi")))
+    ends = laid.groupBy("_task").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     on_edge = (runs["_task"] == ends["_task"]) & ((runs[key] == ends["_lo"]) | (runs[key] == ends["_hi"]))
     edge_runs = runs.join(ends, on_edge).select(runs["_task"], runs[key], "_first", "_last", "_wsum")
     across = Window.partitionBy(key).orderBy("_task")
@@ -58,7 +57,7 @@ def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
         F.lead("_first").over(across).alias("_bnext"),
         F.coalesce(F.sum("_wsum").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
     )
-    joined = stepped.join(broadcast_if_small(stitched.checkpoint()), ["_task", key], "left")
+    joined = stepped.join(stitched.checkpoint(), ["_task", key], "left")
     return joined.select(
         *df.columns,
         F.coalesce("_lprev", "_bprev").alias("_prev"),

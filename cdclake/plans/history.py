@@ -131,12 +131,11 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_table_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folded events of the three tables with numeric commit time and key id."""
+    """Events of the three tables, repeats included, with numeric commit time and key id."""
     log = change_log(spark, data_dir)
     topics = {s.topic(): s for s in CLINICAL_TABLES}
     msgs = log.filter(F.col("topic").isin(*topics) & F.col("value").isNotNull())
-    folded = msgs.select("topic", "key", "value").dropDuplicates()
-    decoded = decode_envelope(folded)
+    decoded = decode_envelope(msgs.select("topic", "key", "value"))
     keys = sorted({s.key for s in CLINICAL_TABLES})
     parsed_key = F.from_json(F.col("key").cast("string"), StructType([StructField(k, LongType()) for k in keys]))
     key_id = None

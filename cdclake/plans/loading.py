@@ -165,14 +165,12 @@ def check_pk_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_pk_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of each CSV table held by two or more differing rows.
 
-    Rows are compared as the loader reads them (trimmed, empty as null,
-    typed), so copies that differ only in how an empty field was written
-    count once.
+    Rows are compared as received; exact repeated rows count once.
     """
     parts = []
     for spec in CLINICAL_TABLES:
         typed = typed_rows(_csv(spark, data_dir, spec.name), spec).filter(~F.col("_bad_key"))
-        row = F.struct(*[F.col(c) for c in spec.column_names])
+        row = F.struct(*[F.col(f"_raw_{c}") for c in spec.column_names])
         per_key = typed.groupBy(spec.key).agg((~F.min(row).eqNullSafe(F.max(row))).alias("_dup"))
         counted = per_key.agg(F.count_if("_dup").alias("n")).withColumn("subject", F.lit(spec.name))
         parts.append(check_rows(counted, "tables", "pk_unique", F.col("subject"), F.col("n"), 0, "=="))

@@ -10,6 +10,7 @@ status 1 when the overall verdict fails::
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable
 
@@ -20,6 +21,8 @@ from cdclake.plans import current_tables, lake_streams, loading, topic_checks
 from cdclake.session import configure, fresh_dir
 from cdclake.spec import clinical_topics
 
+logger = logging.getLogger(__name__)
+
 TABLES = ["patients", "appointments", "lab_results"]
 FK_SUBJECTS = ["appointments.patient_id", "lab_results.patient_id", "lab_results.appointment_id"]
 
@@ -50,6 +53,7 @@ def consistency_report(spark: SparkSession, data_dir: str, groups: list[str] | N
         try:
             part = _materialized(spark, run())
         except Exception:
+            logger.exception("check %s of group %s could not run", check, group)
             part = None
             for subject in subjects:
                 failed = failed_check(spark, group, check, subject, expected)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.envelope import bronze
-from cdclake.operators.sizing import broadcast_if_small
 from cdclake.sources.change_log import CHANGE_LOG_SCHEMA, stream_change_log
 from cdclake.sources.lake import read_if_exists, table_path
 from cdclake.spec import CLINICAL_TABLES, TableSpec
@@ -72,10 +71,10 @@ def start(spark: SparkSession, table: LakeTable, source: DataFrame, root: str,
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; stop the rest and raise as soon as one fails."""
     try:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+        running = list(queries)
+        while running:
+            # Raises what the query raised, whichever of them fails first.
+            running = [q for q in running if not q.awaitTermination(1)]
     except BaseException:
         for q in queries:
             if q.isActive:
@@ -94,10 +93,10 @@ def resume_offsets(spark: SparkSession, root: str) -> DataFrame | None:
 
 def after_backfill(source: DataFrame, offsets: DataFrame | None) -> DataFrame:
     """Drop messages a backfill already wrote. The offsets table has one row
-    per topic partition; it is broadcast to the stream after a size check."""
+    per topic partition; it is small by nature."""
     if offsets is None:
         return source
-    joined = source.join(broadcast_if_small(offsets), ["topic", "partition"], "left")
+    joined = source.join(offsets, ["topic", "partition"], "left")
     kept = joined.filter(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
     return kept.select(*source.columns)
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cdclake.sources.lake import path_exists, read_if_exists
+from cdclake.sources.lake import any_path, path_exists, read_if_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -24,20 +24,15 @@ def replay_safe_append(path: str, fmt: str = "parquet") -> Callable[[DataFrame,
     """A ``foreachBatch`` function appending each non-empty batch exactly once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
+        if not batch.isEmpty():
             batch.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            batch.unpersist()
 
     return write
 
 
 def refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
     """Raise when a table already holds streamed batches but its checkpoint is new."""
-    streamed = path_exists(spark, f"{table.rstrip('/')}/{BATCH_COLUMN}=0")
+    streamed = any_path(spark, f"{table.rstrip('/')}/{BATCH_COLUMN}=[0-9]*")
     if streamed and not path_exists(spark, f"{checkpoint.rstrip('/')}/commits"):
         raise RuntimeError(
             f"{table} already holds micro-batches but checkpoint {checkpoint} is new; "

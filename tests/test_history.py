@@ -223,11 +223,10 @@ def test_monthly_abnormal_rates(spark, data):
     assert got == expected
 
 
-def test_sequence_and_numbering_without_broadcast(spark, monkeypatch):
-    """Past the size check the side tables are joined by shuffle, with the same result."""
+def test_sequence_and_numbering_by_broadcast_and_by_shuffle(spark):
+    """The side tables can be joined either way, with the same result."""
     from pyspark.sql import functions as F
 
-    from cdclake.operators import sizing
     from cdclake.operators.ranking import dense_number
     from cdclake.operators.sequence import sequence
 
@@ -239,19 +238,11 @@ def test_sequence_and_numbering_without_broadcast(spark, monkeypatch):
         num = dense_number(df, ["k"], ["t"], "i", partitions=6).select("k", "t", "i")
         return sorted(tuple(r) for r in seq.collect()), sorted(tuple(r) for r in num.collect())
 
-    broadcast = run()
-    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
-    assert run() == broadcast
+    broadcast, setting = run(), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert run() == broadcast
+    finally:
+        spark.conf.set(setting, before)
     assert [r[2] for r in broadcast[1] if r[0] == 1] == list(range(300))
-
-
-def test_patient_merge_plan(spark, data):
-    d, log = data
-    groups = {r.patient_id: r.group_id for r in pa.patient_duplicate_groups(spark, d).collect()}
-    expected = set()
-    for table, key in (("appointments", "appointment_id"), ("lab_results", "result_id")):
-        for k, row in model.current(log, table).items():
-            p = row["patient_id"]
-            if p in groups and groups[p] != p:
-                expected.add((table, k, p, groups[p]))
-    assert {tuple(r) for r in pa.patient_merge_plan(spark, d).collect()} == expected

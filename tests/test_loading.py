@@ -65,8 +65,7 @@ def test_key_checks(spark, data):
         versions: dict = {}
         for raw, k in typed:
             if k is not None:
-                row = loader_model.type_row(raw, table)[0]
-                versions.setdefault(k, set()).add(tuple(row[c] for c, _ in model.COLUMNS[table]))
+                versions.setdefault(k, set()).add(tuple(raw[c] for c, _ in model.COLUMNS[table]))
         dup_keys[table] = sum(1 for v in versions.values() if len(v) > 1)
     got = {r.subject: r.observed for r in loading.check_pk_not_null(spark, d).collect()}
     assert got == null_keys
