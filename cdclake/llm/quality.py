@@ -103,7 +103,7 @@ def fit_quality(labelled: DataFrame, metadata: list[str]) -> Machine:
         return pd.Series(list(_features(rows["text"], rows.drop(columns="text"))))
 
     sample = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
-    found = sample.select(features(_inputs("text", metadata)).alias("x"), F.col("label").cast("float").alias("y")).toArrow()
+    found = sample.select(features.asNondeterministic()(_inputs("text", metadata)).alias("x"), F.col("label").cast("float").alias("y")).toArrow()
     size = BUCKETS + STATISTICS + len(metadata)
     if not found.num_rows:
         return Machine(0.0, np.zeros(size, "f4"), np.zeros((size, FACTORS), "f4"))
