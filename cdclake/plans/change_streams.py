@@ -16,24 +16,21 @@ from cdclake.spec import APPOINTMENTS
 from cdclake.streaming.dedupe import DedupedStream
 from cdclake.streaming.hourly import HourlyChanges
 from cdclake.streaming.medallion import await_all
-from cdclake.streaming.upsert import DEFAULT_BUCKETS, CurrentTable
+from cdclake.streaming.upsert import CurrentTable
 
 
 def run_current_appointments(spark: SparkSession, source_folder: str, root: str,
-                             file_glob: str = "*.parquet", trigger: dict | None = None,
-                             buckets: int = DEFAULT_BUCKETS) -> CurrentTable:
-    """Keep ``<root>/current/appointments`` up to date from the log files;
-    ``buckets`` sets how finely a micro-batch's rewrite is cut."""
-    table = CurrentTable(spark, APPOINTMENTS, root, buckets)
+                             file_glob: str = "*.parquet", trigger: dict | None = None) -> CurrentTable:
+    """Keep ``<root>/current/appointments`` up to date from the log files."""
+    table = CurrentTable(spark, APPOINTMENTS, root)
     await_all([table.start(stream_change_log(spark, source_folder, file_glob), trigger)])
     return table
 
 
 def run_dedupe(spark: SparkSession, source_folder: str, root: str,
-               file_glob: str = "*.parquet", trigger: dict | None = None,
-               buckets: int = DEFAULT_BUCKETS) -> DedupedStream:
+               file_glob: str = "*.parquet", trigger: dict | None = None) -> DedupedStream:
     """Append first copies of each event to ``<root>/events``."""
-    stream = DedupedStream(spark, root, buckets)
+    stream = DedupedStream(spark, root)
     await_all([stream.start(stream_change_log(spark, source_folder, file_glob), trigger)])
     return stream
 

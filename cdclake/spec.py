@@ -93,16 +93,21 @@ _LOGICAL_TYPES: dict[str, str] = {
 }
 
 
-def age_years(date_of_birth_days, as_of: str = AS_OF_DATE):
+def age_years(date_of_birth_days, as_of=AS_OF_DATE):
     """Age in 365-day years on ``as_of`` from a wire date (signed epoch days)."""
     return F.floor((F.unix_date(F.lit(as_of).cast("date")) - date_of_birth_days) / DAYS_PER_YEAR)
 
 
-def _silver_patients(bronze: DataFrame) -> DataFrame:
-    aged = bronze.withColumn("age", age_years(F.col("date_of_birth")))
-    return aged.filter(F.col("age") >= ADULT_AGE).select(
-        "patient_id", "first_name", "last_name", "age", "gender", "is_active"
-    )
+def adults_as_of(as_of):
+    """The silver rule of patients: adults on a date (text or a column, such as the current date)."""
+
+    def rule(bronze: DataFrame) -> DataFrame:
+        aged = bronze.withColumn("age", age_years(F.col("date_of_birth"), as_of))
+        return aged.filter(F.col("age") >= ADULT_AGE).select(
+            "patient_id", "first_name", "last_name", "age", "gender", "is_active"
+        )
+
+    return rule
 
 
 def _silver_appointments(bronze: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ PATIENTS = TableSpec(
         ("is_active", "bool"),
     ),
     summary_fields=("patient_id", "first_name", "last_name", "is_active"),
-    silver_rule=_silver_patients,
+    silver_rule=adults_as_of(AS_OF_DATE),
 )
 
 APPOINTMENTS = TableSpec(

@@ -1,10 +1,10 @@
 """De-duplicating a change stream across micro-batches and restarts.
 
 An event is identified by (topic, key, value) for messages with a value and
-by (topic, partition, offset) for tombstones. A bucketed store remembers
-every event seen; each micro-batch appends only events not seen before, at
-the smallest position of their copies in that batch, to a replay-safe
-output table.
+by (topic, partition, offset) for tombstones. Each micro-batch stores a digest
+and the smallest position of every event it sees, and appends to the output
+those that no earlier batch saw. A copy that arrives later can have a smaller
+position than the first; readers get the smallest of all.
 """
 
 from __future__ import annotations
@@ -14,57 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.events import fold_copies
-from cdclake.streaming.store import BUCKET, BucketedStore, touched_buckets
-from cdclake.streaming.writers import read_appended, replay_safe_append
+from cdclake.streaming.sightings import Sightings, event_digest
+from cdclake.streaming.writers import BATCH_COLUMN, refuse_new_checkpoint
 
-DEFAULT_BUCKETS = 16
-_IDENTITY = ["topic", "key", "value", "_tomb_partition", "_tomb_offset"]
+EVENT_SCHEMA = "event binary, topic string, partition int, offset bigint"
 
 
 class DedupedStream:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.seen = BucketedStore(spark, f"{self.root}/_seen_events", buckets)
-        self.output = f"{self.root}/events"
+        self.seen = Sightings(spark, f"{self.root}/_seen_events", EVENT_SCHEMA)
+        self.output = Sightings(spark, f"{self.root}/events", EVENT_SCHEMA)
         self.checkpoint = f"{self.root}/_checkpoints/dedupe"
 
-    def _identity(self, events: DataFrame) -> DataFrame:
-        tomb = F.col("value").isNull()
-        return events.select(
-            "topic", "key", "value",
-            F.when(tomb, F.col("partition")).alias("_tomb_partition"),
-            F.when(tomb, F.col("offset")).alias("_tomb_offset"),
-            "partition", "offset",
-        ).withColumn(BUCKET, self.seen.bucket_of(F.struct(*_IDENTITY)))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = self._identity(fold_copies(batch)).persist()
-        try:
-            touched = touched_buckets(firsts)
-            if not touched:
-                return
-            seen = self.seen.read(touched)
-            fresh = firsts
-            if seen is not None:
-                fresh = firsts.join(seen.select(BUCKET, *_IDENTITY), on=self._same(firsts, seen), how="left_anti")
-            replay_safe_append(self.output)(fresh.select("topic", "partition", "offset"), batch_id)
-            merged = firsts if seen is None else seen.unionByName(firsts.select(*seen.columns))
-            self.seen.replace(
-                merged.groupBy(BUCKET, *_IDENTITY).agg(F.min(F.struct("partition", "offset")).alias("_pos"))
-                .select(BUCKET, *_IDENTITY, "_pos.partition", "_pos.offset"),
-                batch_id,
-            )
-        finally:
-            firsts.unpersist()
-
-    @staticmethod
-    def _same(left: DataFrame, right: DataFrame):
-        cond = left[BUCKET] == right[BUCKET]
-        for c in _IDENTITY:
-            cond = cond & left[c].eqNullSafe(right[c])
-        return cond
+        position = event_digest("topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+        event = F.when(F.col("value").isNull(), position).otherwise(event_digest("topic", "key", "value"))
+        now = self.seen.write(fold_copies(batch).select(event.alias("event"), "topic", "partition", "offset"), batch_id)
+        earlier = self.seen.read().where(F.col(BATCH_COLUMN) < batch_id)
+        self.output.write(now.join(earlier, "event", "left_anti"), batch_id)
 
     def start(self, messages: DataFrame, trigger: dict | None = None, name: str = "dedupe_messages") -> StreamingQuery:
+        refuse_new_checkpoint(self.spark, self.seen.path, self.checkpoint)
         return (
             messages.writeStream.queryName(name)
             .option("checkpointLocation", self.checkpoint)
@@ -74,5 +45,6 @@ class DedupedStream:
         )
 
     def read(self) -> DataFrame:
-        empty = self.spark.createDataFrame([], "topic string, partition int, offset bigint")
-        return read_appended(self.spark, self.output, empty)
+        """``topic, partition, offset`` of every event, at the smallest position of its copies."""
+        smallest = self.seen.read().groupBy("event").agg(F.min(F.struct("partition", "offset")).alias("at"))
+        return self.output.read().select("event", "topic").join(smallest, "event").select("topic", "at.partition", "at.offset")

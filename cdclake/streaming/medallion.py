@@ -9,7 +9,7 @@ at ``<root>/_checkpoints/<layer>/<table>``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cdclake.operators.envelope import bronze
 from cdclake.sources.change_log import CHANGE_LOG_SCHEMA, stream_change_log
 from cdclake.sources.lake import read_if_exists, table_path
-from cdclake.spec import CLINICAL_TABLES, TableSpec
+from cdclake.spec import CLINICAL_TABLES, TableSpec, adults_as_of
 from cdclake.streaming.writers import BATCH_COLUMN, read_appended, refuse_new_checkpoint, replay_safe_append
 
 LAYERS = ("bronze", "silver")
@@ -164,11 +164,17 @@ def row_counts(spark: SparkSession, root: str, tables=LAKE_TABLES) -> DataFrame:
     return out
 
 
+def tables_as_of(as_of) -> list[LakeTable]:
+    """All lake tables, with the age of patients taken on ``as_of``."""
+    return [replace(t, spec=replace(t.spec, silver_rule=adults_as_of(as_of))) if t.spec.name == "patients" else t
+            for t in LAKE_TABLES]
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run the six lake streams until one fails (or once, with ``--once``).
 
     python -m cdclake.streaming.medallion <root> (--files <folder> | --kafka <servers>)
-        [--trigger-seconds 15] [--once]
+        [--trigger-seconds 15] [--once] [--as-of yyyy-mm-dd]
     """
     import argparse
 
@@ -182,13 +188,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--kafka", help="Kafka bootstrap servers to stream the clinical topics from")
     parser.add_argument("--trigger-seconds", type=int, default=15)
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
+    parser.add_argument("--as-of", help="date on which patients count as adults; by default the day of each batch")
     args = parser.parse_args(argv)
     if bool(args.files) == bool(args.kafka):
         parser.error("give exactly one of --files and --kafka")
     spark = configure(SparkSession.builder.appName("cdclake-lake-streams").getOrCreate())
     source = stream_kafka(spark, args.kafka, clinical_topics()) if args.kafka else None
     trigger = AVAILABLE_NOW if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    run_streams(spark, args.files, args.root, LAKE_TABLES, trigger=trigger, source=source)
+    run_streams(spark, args.files, args.root, tables_as_of(args.as_of or F.current_date()), trigger=trigger, source=source)
     return 0
 
 

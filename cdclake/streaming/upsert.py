@@ -1,79 +1,53 @@
 """A current-state table kept up to date from a change stream.
 
-Each micro-batch's events are folded (copies with equal key and value are
-one event at their smallest position), merged into a bucketed store of all
-events seen, and the latest event per key is re-derived for the touched
-buckets. Because positions come from the merged event store, a redelivered
-copy of an older event never overrides a newer one, whatever the batch
-split; deletes become tombstone rows that readers skip.
+The table is merged when it is read: each micro-batch appends the upserts and
+deletes it brings, by key, and the latest event of a key overrides the others.
+An event's place is the smallest position of its copies in any batch, so a
+redelivered copy of an older event never overrides a newer one, however the
+stream is split. History is never rewritten; what a batch costs depends on
+the batch alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.operators.events import table_events
-from cdclake.operators.state import logical_columns
+from cdclake.operators.state import current_state
 from cdclake.spec import TableSpec
-from cdclake.streaming.store import BUCKET, BucketedStore, touched_buckets
-
-DEFAULT_BUCKETS = 16
+from cdclake.streaming.sightings import Sightings, event_digest
+from cdclake.streaming.writers import refuse_new_checkpoint
 
 
 class CurrentTable:
     """Paths of a stream-maintained current table under ``root``."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, spec: TableSpec, root: str):
         self.spark, self.spec, self.root = spark, spec, root.rstrip("/")
-        self.events = BucketedStore(spark, f"{self.root}/_events/{spec.name}", buckets)
-        self.state = BucketedStore(spark, f"{self.root}/current/{spec.name}", buckets)
+        self.changes = Sightings(
+            spark, f"{self.root}/current/{spec.name}",
+            f"key_id bigint, event binary, partition int, offset bigint, op string, after {spec.wire_schema.simpleString()}")
         self.checkpoint = f"{self.root}/_checkpoints/current/{spec.name}"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ev = table_events(batch, self.spec).select(
-            self.events.bucket_of(F.col("key_id")).alias(BUCKET),
-            "key_id", "key", "value", "partition", "offset", "op", "after",
-        ).persist()
-        try:
-            touched = touched_buckets(ev)
-            if not touched:
-                return
-            seen = self.events.read(touched)
-            merged_in = ev if seen is None else seen.select(*ev.columns).unionByName(ev)
-            merged = merged_in.groupBy(BUCKET, "key_id", "key", "value").agg(
-                F.min(F.struct("partition", "offset")).alias("_pos"),
-                F.first("op").alias("op"), F.first("after").alias("after"),
-            ).select(BUCKET, "key_id", "key", "value", "_pos.partition", "_pos.offset", "op", "after")
-            self.events.replace(merged, batch_id)
-            latest = self.events.read(touched).groupBy(BUCKET, "key_id").agg(
-                F.max_by(F.struct("op", "after", "offset", "partition"), F.struct("offset", "partition")).alias("_w")
-            ).select(BUCKET, "key_id", "_w.op", "_w.after", "_w.offset", "_w.partition")
-            self.state.replace(latest, batch_id)
-        finally:
-            ev.unpersist()
-
-    def writer(self) -> Callable[[DataFrame, int], None]:
-        return self.apply_batch
+        self.changes.write(table_events(batch, self.spec).select(
+            "key_id", event_digest("key", "value").alias("event"), "partition", "offset", "op", "after"), batch_id)
 
     def start(self, messages: DataFrame, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-        topic = self.spec.topic()
+        refuse_new_checkpoint(self.spark, self.changes.path, self.checkpoint)
         return (
-            messages.filter(F.col("topic") == topic).writeStream
+            messages.filter(F.col("topic") == self.spec.topic()).writeStream
             .queryName(name or f"current_{self.spec.name}")
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self.writer())
+            .foreachBatch(self.apply_batch)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
     def read(self) -> DataFrame:
-        """The current rows (deleted keys skipped), in logical types."""
-        rows = self.state.read()
-        if rows is None:
-            empty = self.spark.createDataFrame([], f"key_id bigint, op string, after {self.spec.wire_schema.simpleString()}")
-            rows = empty
-        return rows.filter(F.col("op") != "d").select(*logical_columns(self.spec, key=F.col("key_id")))
+        """The current rows (deleted keys left out), in logical types."""
+        events = self.changes.read().groupBy("key_id", "event").agg(
+            F.min(F.struct("partition", "offset", "op", "after")).alias("first"))
+        return current_state(events.select("key_id", "first.*"), self.spec)

@@ -2,7 +2,11 @@ import time
 
 import pytest
 
+from cdclake.sources.change_log import CHANGE_LOG_SCHEMA
+from cdclake.spec import APPOINTMENTS
+from cdclake.streaming.dedupe import DedupedStream
 from cdclake.streaming.medallion import await_all
+from cdclake.streaming.upsert import CurrentTable
 from cdclake.streaming.writers import refuse_new_checkpoint, replay_safe_append
 
 
@@ -26,3 +30,41 @@ def test_a_failing_query_ends_the_wait_while_others_run(spark, workdir):
     with pytest.raises(Exception, match="made-up failure"):
         await_all([steady, failing])
     assert time.time() - began < 60 and not steady.isActive
+
+
+def appointment_message(offset, status, op="u"):
+    """A made-up change of appointment 3."""
+    value = f'{{"op":"{op}","after":{{"appointment_id":3,"status":"{status}"}}}}'.encode()
+    return b'{"appointment_id":3}', value, "clinic.public.appointments", 0, offset, None, 0
+
+
+def test_deduped_stream_survives_a_stop_at_each_write(spark, workdir, monkeypatch):
+    first = spark.createDataFrame([appointment_message(9, "a"), appointment_message(4, "b")], CHANGE_LOG_SCHEMA)
+    second = spark.createDataFrame([appointment_message(3, "a"), appointment_message(10, "c")], CHANGE_LOG_SCHEMA)
+    stream = DedupedStream(spark, workdir)
+    assert stream.read().count() == 0
+    for batch_id, batch in enumerate([first, second]):
+        for table in (stream.seen, stream.output):
+            write = table.write
+
+            def stopped(rows, batch_id):
+                write(rows, batch_id)
+                raise OSError("made-up stop after a write")
+
+            monkeypatch.setattr(table, "write", stopped)
+            with pytest.raises(OSError):
+                stream.apply_batch(batch, batch_id)
+            monkeypatch.setattr(table, "write", write)
+        stream.apply_batch(batch, batch_id)
+    assert sorted(r.offset for r in stream.read().collect()) == [3, 4, 10]
+
+
+def test_late_copy_does_not_override_a_newer_change(spark, workdir):
+    table = CurrentTable(spark, APPOINTMENTS, workdir)
+    assert table.read().count() == 0
+    for batch_id, message in enumerate([appointment_message(1, "old"), appointment_message(2, "new"), appointment_message(5, "old")]):
+        table.apply_batch(spark.createDataFrame([message], CHANGE_LOG_SCHEMA), batch_id)
+        table.apply_batch(spark.createDataFrame([message], CHANGE_LOG_SCHEMA), batch_id)
+    assert [r.status for r in table.read().collect()] == ["new"]
+    table.apply_batch(spark.createDataFrame([appointment_message(6, "", "d")], CHANGE_LOG_SCHEMA), 3)
+    assert table.read().count() == 0
