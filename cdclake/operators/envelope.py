@@ -3,8 +3,9 @@
 A message value is UTF-8 JSON ``{"before", "after", "source", "op", "ts_ms",
 "transaction"}``. Decoding is permissive: a missing, mistyped or
 out-of-range field becomes null, unknown fields are ignored, and a value that
-is not a JSON object (damaged text, invalid UTF-8, a top-level array) is
-marked rather than dropped, so callers decide what to keep.
+is not one JSON object (damaged text, invalid UTF-8, a top-level array, text
+after the object) is marked rather than dropped, so callers decide what to
+keep.
 
 Each message is parsed once at top level, with every field read as raw JSON
 text; the row images and the source block are then parsed once more from
@@ -16,17 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 from cdclake.spec import TableSpec
 
 CHANGE_OPS = ("r", "c", "u", "d")
 
 _TOP_FIELDS = ("op", "before", "after", "source", "ts_ms")
-_TOP_LEVEL = StructType(
-    [StructField(n, StringType()) for n in _TOP_FIELDS] + [StructField("_corrupt", StringType())]
-)
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+_TOP_LEVEL = StructType([StructField(n, StringType()) for n in _TOP_FIELDS])
+_STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 _SOURCE = StructType([StructField("ts_ms", LongType()), StructField("snapshot", StringType())])
 
 # Columns decode_envelope adds.
@@ -40,6 +39,27 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
+def parse_items(text: Column, fields: DataType) -> Column:
+    """JSON objects of ``text``, parsed as ``fields``, and an empty one after them.
+
+    A parser stops at the end of an object and ignores what follows. Read as
+    the first of two array items, an object with trailing text is damaged.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(fields))
+
+
+def only_object(items: Column) -> Column:
+    """The object of ``parse_items``; null unless the text was one object and nothing else."""
+    return F.when(F.size(items) == 2, items[0])
+
+
+def image_text(name: str, parsed: Column, text: Column) -> Column:
+    """JSON text of a row image; a JSON string keeps its quotes, so it never looks like an object."""
+    may_be_string = parsed.startswith("{") & (text.contains('"{') | text.contains('"\\u007'))
+    is_object = F.from_json(text, f"{name} map<string, string>")[name].isNotNull()
+    return F.when(may_be_string & ~is_object, F.concat(F.lit('"'), parsed, F.lit('"'))).otherwise(parsed)
+
+
 def is_json_object(json_text: Column) -> Column:
     """True for text that a top-level parse re-serialized as a JSON object."""
     return json_text.startswith("{")
@@ -49,7 +69,24 @@ def row_image(json_text: Column, spec: TableSpec | None) -> Column:
     """Typed row image of a JSON object, null when absent or not an object."""
     if spec is None:
         return F.lit(None).cast("string")
-    return F.when(is_json_object(json_text), F.from_json(json_text, spec.wire_schema))
+    image = F.from_json(json_text, spec.wire_schema, _STRICT_NUMBERS)
+    texts = [c for c, kind in spec.columns if kind == "text"]
+    # Reading a number as text succeeds; only images that have one pay for the stricter parse.
+    mistyped = json_text.rlike(f'"({"|".join(texts)})":[^"n]')
+    return F.when(is_json_object(json_text), F.when(mistyped, _strict_image(json_text, spec, texts)).otherwise(image))
+
+
+def _strict_image(json_text: Column, spec: TableSpec, texts: list[str]) -> Column:
+    """Row image whose text fields are null unless they are JSON strings."""
+    fields = StructType([StructField(f.name, VariantType() if f.name in texts else f.dataType) for f in spec.wire_schema])
+
+    def field(row: Column, name: str) -> Column:
+        if name not in texts:
+            return row[name]
+        return F.when(F.schema_of_variant(row[name]) == "STRING", row[name].cast("string"))
+
+    parsed = F.array(F.from_json(json_text, fields, _STRICT_NUMBERS))
+    return F.transform(parsed, lambda row: F.struct(*[field(row, f.name).alias(f.name) for f in fields]))[0]
 
 
 def key_id(spec: TableSpec, key_col: str = "key") -> Column:
@@ -72,17 +109,17 @@ def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_bef
     parsed = messages.select(
         *base,
         F.inline(F.array(F.struct(
-            F.from_json(text, _TOP_LEVEL, _PARSE_OPTIONS).alias("_env"),
+            parse_items(text, _TOP_LEVEL).alias("_items"),
             F.is_valid_utf8(text).alias("_utf8"),
         ))),
     )
-    env = F.col("_env")
-    is_object = F.coalesce(F.col("_utf8") & env.isNotNull() & env["_corrupt"].isNull(), F.lit(False))
+    env = only_object(F.col("_items"))
+    is_object = F.coalesce(F.col("_utf8") & env.isNotNull(), F.lit(False))
 
     def field(name: str) -> Column:
         return F.when(is_object, env[name])
 
-    before_json, after_json, source_json = field("before"), field("after"), field("source")
+    before_json, after_json, source_json = (image_text(c, field(c), text) for c in ("before", "after", "source"))
     decoded = parsed.select(
         *base,
         is_object.alias("is_object"),

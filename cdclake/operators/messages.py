@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from cdclake.functions.labels import op_label, topic_table
 from cdclake.functions.wire import timestamp_to_millis
-from cdclake.operators.envelope import CHANGE_OPS, decode_envelope, value_text
+from cdclake.operators.envelope import CHANGE_OPS, decode_envelope, only_object, parse_items, value_text
 from cdclake.spec import CLINICAL_TABLES, TableSpec
 
 
@@ -20,9 +20,8 @@ def route(messages: DataFrame, topics: list[str]) -> DataFrame:
 def has_top_level_key(name: str, col: str = "value") -> Column:
     """The value is UTF-8 JSON whose top-level object has key ``name`` (even if null)."""
     text = value_text(col)
-    return F.coalesce(
-        F.is_valid_utf8(text) & F.array_contains(F.json_object_keys(text), F.lit(name)), F.lit(False)
-    )
+    fields = only_object(parse_items(text, MapType(StringType(), StringType())))
+    return F.coalesce(F.is_valid_utf8(text) & F.map_contains_key(fields, name), F.lit(False))
 
 
 def _non_empty_object(json_text: Column) -> Column:

@@ -57,9 +57,9 @@ def typed(value, kind):
         return float(value)
     if kind == "bool":
         return value if isinstance(value, bool) else None
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"))
+    if kind == "text_form":  # any JSON value as text
+        return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return value if isinstance(value, str) else None
 
 
 def image(obj, table: str):
@@ -146,7 +146,7 @@ def bronze(log: list[dict], table: str) -> list[tuple]:
         if img is None:
             continue
         op = env.get("op")
-        out.append((typed(op, "str"),) + tuple(img[c] for c, _ in COLUMNS[table]))
+        out.append((typed(op, "text_form"),) + tuple(img[c] for c, _ in COLUMNS[table]))
     return out
 
 

@@ -27,6 +27,12 @@ CASES = [
     (b'[{"op":"c","after":{"patient_id":1}}]', None),
     (b'\xff{"op":"c","after":{"patient_id":1}}', None),
     (b'{"op":"c","after":{"patient_id":7,"first_name":"\xc3\x85sa"}}', ("c", 7, "Åsa", None)),
+    (b'{"op":"c","after":"{\\"patient_id\\":8}"}', None),
+    (b'{"op":"c","after":{"patient_id":9}} garbage', None),
+    (b'{"op":"c","after":{"patient_id":9}}{"op":"d"}', None),
+    (b'{"op":"c","after":{"patient_id":9}},{"op":"d"}', None),
+    (b'{"op":"c","after":{"patient_id":10,"first_name":12,"date_of_birth":5}}', ("c", 10, None, 5)),
+    (b'{"op":"c","before":"{x","after":{"patient_id":11,"first_name":"{y"}}', ("c", 11, "{y", None)),
 ]
 
 
@@ -45,7 +51,14 @@ def test_bronze_edge_cases(messages):
 
 def test_object_flag(messages):
     flags = [r.is_object for r in decode_envelope(messages.orderBy("offset")).collect()]
-    assert flags == [True, True, False, False, True, True, True, True, True, True, True, True, False, False, True]
+    assert flags == [True, True, False, False, True, True, True, True, True, True, True, True, False, False, True, True, False, False, False, True, True]
+
+
+def test_text_is_no_number(spark):
+    # Made-up lab row for the test: "NaN" as a JSON string.
+    value = b'{"op":"c","after":{"result_id":1,"result_value":"NaN","reference_min":4.0,"unit":"mg"}}'
+    df = spark.createDataFrame([(b'{"result_id":1}', value, "clinic.public.lab_results", 0, 0, None, 0)], CHANGE_LOG_SCHEMA)
+    assert [(r.result_value, r.reference_min, r.unit) for r in bronze(df, LAB_RESULTS).collect()] == [(None, 4.0, "mg")]
 
 
 def test_age_uses_365_day_years(spark):
@@ -73,7 +86,7 @@ def test_bronze_plan_has_no_shuffle_and_no_python(messages):
 
 def test_bronze_plan_parses_each_message_once(messages):
     plan = _plan(bronze(messages, PATIENTS).filter("op = 'c'"))
-    assert plan.count("from_json(StructField(op") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(op") == 1
 
 
 def test_scan_prunes_columns_and_pushes_topic(spark, sf001):

@@ -100,10 +100,10 @@ def test_row_images_and_summary(spark, data):
         img = _image(env)
         rid = model.typed(img.get(model.KEYS[table]), "long") if img else None
         op = env.get("op")
-        expected_ids[(table, r["partition"], r["offset"], model.typed(op, "str"), rid)] += 1
+        expected_ids[(table, r["partition"], r["offset"], model.typed(op, "text_form"), rid)] += 1
         label = labels.get(op, op) if op is not None else "?"
         vals = tuple(text(img.get(f)) if img else None for f in fields[table])
-        expected_lines[(table, r["partition"], r["offset"], model.typed(label, "str")) + vals] += 1
+        expected_lines[(table, r["partition"], r["offset"], model.typed(label, "text_form")) + vals] += 1
     got_ids = Counter((r.table_name, r.partition, r.offset, r.op, r.record_id) for r in tc.row_images(spark, d).collect())
     assert got_ids == expected_ids
     got_lines = Counter(tuple(r) for r in tc.change_summary(spark, d).collect())
@@ -180,7 +180,7 @@ def test_decode_envelopes_keeps_repeats_and_images(spark, data):
         if env is None:
             continue
         after = model.image(env.get("after"), "appointments")
-        expected[(r["partition"], r["offset"], model.key_id(r["key"], "appointments"), model.typed(env.get("op"), "str"),
+        expected[(r["partition"], r["offset"], model.key_id(r["key"], "appointments"), model.typed(env.get("op"), "text_form"),
                   None if after is None else after["appointment_id"])] += 1
     got = Counter((r.partition, r.offset, r.key_id, r.op, r.after.appointment_id if r.after else None)
                   for r in tc.decode_envelopes(spark, d).collect())
