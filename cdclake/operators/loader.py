@@ -96,11 +96,13 @@ def clean_rows(csv: DataFrame, spec: TableSpec) -> DataFrame:
     return kept.select(*spec.column_names).dropDuplicates([spec.key])
 
 
-def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> LoadResult:
+def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
+         keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> LoadResult:
     """Type, validate and key a CSV table.
 
     ``parents`` maps a foreign-key column to the accepted parent table (its
-    key column named as in ``spec.foreign_keys``).
+    key column named as in ``spec.foreign_keys``). ``keep`` may store the
+    judged rows, so that accepted and refused ones come from a single run.
     """
     parents = parents or {}
     typed = typed_rows(csv, spec)
@@ -113,7 +115,7 @@ def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None =
         if fk.column not in parents:
             continue
         flag = f"_has_{fk.column}"
-        parent_keys = parents[fk.column].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+        parent_keys = parents[fk.column].select(F.col(fk.parent_column).alias(fk.column))
         rows = rows.join(parent_keys.withColumn(flag, F.lit(True)), fk.column, "left")
         orphan = orphan | (F.col(fk.column).isNotNull() & F.col(flag).isNull())
 
@@ -123,7 +125,7 @@ def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None =
         .when(F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("duplicate_key"))
         .when(orphan, F.lit("orphan"))
     )
-    judged = rows.withColumn("_reason", reason)
+    judged = keep(rows.withColumn("_reason", reason))
     accepted = (
         judged.filter(F.col("_reason").isNull())
         .select(*spec.column_names)
@@ -142,7 +144,7 @@ def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None =
 def load_all(patient_csv: DataFrame, appointment_csv: DataFrame, lab_csv: DataFrame,
              specs: tuple[TableSpec, TableSpec, TableSpec],
              settle: Callable[[str, LoadResult], LoadResult] | None = None,
-             upto: str | None = None) -> dict[str, LoadResult]:
+             upto: str | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, LoadResult]:
     """Load the three tables, parents before children (stopping after ``upto``).
 
     ``settle`` may materialize each result (for instance write it to a
@@ -151,16 +153,16 @@ def load_all(patient_csv: DataFrame, appointment_csv: DataFrame, lab_csv: DataFr
     """
     settle = settle or (lambda _name, result: result)
     patients_spec, appointments_spec, labs_spec = specs
-    out = {"patients": settle("patients", load(patient_csv, patients_spec))}
+    out = {"patients": settle("patients", load(patient_csv, patients_spec, keep=keep))}
     if upto == "patients":
         return out
     out["appointments"] = settle("appointments", load(
-        appointment_csv, appointments_spec, {"patient_id": out["patients"].accepted}
+        appointment_csv, appointments_spec, {"patient_id": out["patients"].accepted}, keep
     ))
     if upto == "appointments":
         return out
     out["lab_results"] = settle("lab_results", load(lab_csv, labs_spec, {
         "patient_id": out["patients"].accepted,
         "appointment_id": out["appointments"].accepted,
-    }))
+    }, keep))
     return out

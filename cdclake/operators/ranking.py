@@ -26,8 +26,7 @@ def dense_number(df: DataFrame, group_cols: list[str], order_cols: list[str], na
     order total within a group.
     """
     keys = [*group_cols, *order_cols]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid = df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
     tagged = laid.withColumn("_mono", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_task", F.shiftright("_mono", _ROW_BITS)).withColumn(
         "_idx", F.col("_mono").bitwiseAND((1 << _ROW_BITS) - 1)

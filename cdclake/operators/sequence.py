@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
              weight: Column | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``_prev`` / ``_next`` (structs of ``order_cols + carry`` of the
@@ -24,14 +23,15 @@ def sequence(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
     (inclusive running sum of ``weight`` per key; 1 per row by default).
 
     ``order_cols`` must order rows of a key totally. The laid-out rows are
-    checkpointed so every use sees the same task of each row.
+    checkpointed so every use sees the same task of each row. Without
+    ``partitions`` the session's shuffle partitions apply, merged by adaptive
+    execution where the rows are few.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     payload = F.struct(*[F.col(c) for c in [*order_cols, *carry]])
     laid = (
         df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("bigint"))
         .withColumn("_payload", payload)
-        .repartitionByRange(n, key, *order_cols)
+        .repartitionByRange(*([partitions] if partitions else []), key, *order_cols)
         .sortWithinPartitions(key, *order_cols)
         .withColumn("_task", F.spark_partition_id())
         .checkpoint()

@@ -1,7 +1,7 @@
 """Current state of a keyed table, rebuilt from its change events.
 
 The latest event per key wins (largest offset); a winning delete means no
-row. The pick is ``max_by`` in one hash aggregation, which combines map-side:
+row. The pick is ``max_by`` in one aggregation, which combines map-side:
 a record changed millions of times sends one partial row per input partition
 to the shuffle, not millions.
 """

@@ -26,6 +26,25 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+def lab_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that lie on another side of the normal range than the patient's previous one of the same test.
+
+    Positions come from each result's own range, bounds included in it; the
+    stored flag is ignored, as are results with a missing part.
+    """
+    needed = ["patient_id", "test_name", "recorded_at", "result_value", "reference_min", "reference_max"]
+    results = current(spark, data_dir, LAB_RESULTS).dropna(subset=needed)
+    placed = results.select(
+        F.struct("patient_id", "test_name").alias("series"), "recorded_at", "result_id", "result_value",
+        F.when(F.col("result_value") < F.col("reference_min"), "below")
+        .when(F.col("result_value") > F.col("reference_max"), "above").otherwise("within").alias("position"))
+    steps = sequence(placed, "series", ["recorded_at", "result_id"], ["result_value", "position"])
+    return steps.where(F.col("position") != F.col("_prev.position")).select(
+        "result_id", "series.patient_id", "series.test_name", "recorded_at", "result_value", "position",
+        F.col("_prev.result_id").alias("previous_result_id"), F.col("_prev.result_value").alias("previous_value"),
+        F.col("_prev.position").alias("previous_position"))
+
+
 def most_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten most changed records per table by folded event count."""
     parts = []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cdclake.operators.encode import encode_rows
 from cdclake.operators.ranking import dense_number
 from cdclake.plans.common import APPOINTMENTS, LAB_RESULTS, PATIENTS, current, read_table
-from cdclake.session import configure, fresh_dir
+from cdclake.session import configure, fresh_dir, written
 
 DEFAULT_CATALOGUE = "standard"
 INTAKE_COLUMNS = ["intake_ref", "appointment_id", "patient_id", "test_name", "result_value",
@@ -78,11 +78,15 @@ def validated_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intake_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validity and first refusal reason per intake; invalid intakes are quarantined."""
-    checked = validated_intake(spark, data_dir)
+    """Validity and first refusal reason per intake.
+
+    Every received row of an invalid intake is quarantined with the reason,
+    all rows of a conflict included.
+    """
+    checked = written(validated_intake(spark, data_dir).select("intake_ref", "reason"), "intake-reasons")
     path = out_dir or f"{fresh_dir(spark, 'intake')}/quarantine"
-    checked.filter(F.col("reason").isNotNull()).select(*INTAKE_COLUMNS[:-1], "received_at", "reason") \
-        .write.mode("overwrite").parquet(path)
+    refused = _intake(spark, data_dir).join(checked.filter(F.col("reason").isNotNull()), "intake_ref")
+    refused.select(*INTAKE_COLUMNS, "reason").write.mode("overwrite").parquet(path)
     return checked.select("intake_ref", F.col("reason").isNull().alias("valid"), "reason")
 
 

@@ -1,12 +1,16 @@
 """Loading the CSV extracts into typed, keyed tables, and the checks and
 exports around that load.
 
-Targets are Parquet folders ``<target>/<table>``; refused rows go to
-``<target>/_rejects/<table>`` with their reason and raw fields.
+Single tables go to Parquet folders ``<target>/<table>``, refused rows to
+``<target>/_rejects/<table>`` with their reason and raw fields. A full refresh
+writes the same layout to a new folder ``<target>/load-<time>``, which counts
+once its report is complete: readers of ``latest_load`` see all three new
+tables or none. Earlier loads stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +22,14 @@ from cdclake.operators.encode import encode_rows, message_value
 from cdclake.operators.loader import LoadResult, clean_rows, load_all, typed_rows
 from cdclake.operators.ranking import dense_number
 from cdclake.plans.common import APPOINTMENTS, LAB_RESULTS, PATIENTS, current, read_table
-from cdclake.session import configure, fresh_dir
+from cdclake.session import configure, fresh_dir, written
 from cdclake.sources.csv_files import read_csv_text, write_csv
-from cdclake.sources.lake import has_commit_record, overwrite, remove_own_folder
+from cdclake.sources.lake import COMMIT_MARKER, has_commit_record, last_path, overwrite, remove_own_folder
 from cdclake.spec import CLINICAL_TABLES
 
 CSV_TABLES = {"patients": "patient_csv", "appointments": "appointment_csv", "lab_results": "lab_csv"}
 SNAPSHOT_PARTITIONS = 3
+REPORT = "report"
 
 
 def _csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,13 +37,28 @@ def _csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, CSV_TABLES[table])
 
 
-def loaded(spark: SparkSession, data_dir: str, settle=None, upto: str | None = None) -> dict[str, LoadResult]:
+def received(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three tables as received, every column text."""
+    return {table: _csv(spark, data_dir, table) for table in CSV_TABLES}
+
+
+def csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The same from headered CSV files in ``<folder>/<table>``."""
+    configure(spark)
+    return {spec.name: read_csv_text(spark, spec, f"{folder}/{spec.name}") for spec in CLINICAL_TABLES}
+
+
+def load_received(rows: dict[str, DataFrame], settle=None, upto: str | None = None) -> dict[str, LoadResult]:
     """The three tables typed and validated, parents before children (lazy
     unless ``settle`` materializes each result)."""
-    return load_all(
-        _csv(spark, data_dir, "patients"), _csv(spark, data_dir, "appointments"),
-        _csv(spark, data_dir, "lab_results"), (PATIENTS, APPOINTMENTS, LAB_RESULTS), settle, upto,
-    )
+    stored = {"keep": lambda judged: written(judged, "judged")} if settle else {}
+    return load_all(rows["patients"], rows["appointments"], rows["lab_results"],
+                    (PATIENTS, APPOINTMENTS, LAB_RESULTS), settle, upto, **stored)
+
+
+def loaded(spark: SparkSession, data_dir: str, settle=None, upto: str | None = None) -> dict[str, LoadResult]:
+    """``load_received`` over the tables in a data folder."""
+    return load_received(received(spark, data_dir), settle, upto)
 
 
 def staged(spark: SparkSession, staging: str):
@@ -103,40 +123,53 @@ def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None)
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def full_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+def full_refresh(spark: SparkSession, rows: dict[str, DataFrame], target: str) -> DataFrame:
     """Reload the three tables as one unit and report loaded and refused rows.
 
-    All three tables and their rejects are first computed into a staging
-    folder; only when every one succeeded are the live tables overwritten,
-    parents first. A rerun writes identical tables.
+    The tables are written to a folder of their own, parents first, and the
+    report last; its commit record puts all three in place at once. After a
+    failure the load before stays the latest. A rerun writes identical tables.
     """
-    staging = f"{target}/_staging/{uuid.uuid4().hex[:12]}"
-    loaded(spark, data_dir, staged(spark, staging))
-    for table in CSV_TABLES:
-        spark.read.parquet(f"{staging}/{table}").write.mode("overwrite").parquet(f"{target}/{table}")
-        spark.read.parquet(f"{staging}/_rejects/{table}").write.mode("overwrite").parquet(f"{target}/_rejects/{table}")
-    remove_own_folder(spark, staging)
+    load = f"{target}/load-{time.time_ns()}"
+    results = load_received(rows, staged(spark, load))
     parts = []
     for t in CSV_TABLES:
-        rows = spark.read.parquet(f"{target}/{t}").select(F.lit(1).alias("l"), F.lit(0).alias("r"))
-        refused = spark.read.parquet(f"{target}/_rejects/{t}").select(F.lit(0).alias("l"), F.lit(1).alias("r"))
+        rows = results[t].accepted.select(F.lit(1).alias("l"), F.lit(0).alias("r"))
+        refused = results[t].rejects.select(F.lit(0).alias("l"), F.lit(1).alias("r"))
         parts.append(rows.unionByName(refused).agg(
             F.sum("l").cast("bigint").alias("loaded_rows"), F.sum("r").cast("bigint").alias("rejected_rows"),
         ).select(F.lit(t).alias("table_name"), F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
                  F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows")))
+    return overwrite(parts[0].unionByName(parts[1]).unionByName(parts[2]), f"{load}/{REPORT}")
+
+
+def latest_load(spark: SparkSession, target: str) -> str | None:
+    """Folder of the last complete full refresh."""
+    report = last_path(spark, f"{target}/load-*/{REPORT}/{COMMIT_MARKER}")
+    return report and report.removesuffix(f"/{REPORT}/{COMMIT_MARKER}")
+
+
+def load_csv_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Full refresh from a folder of headered CSV files; returns ``table_name, row_id`` of every loaded row."""
+    root = _target(spark, target)
+    full_refresh(spark, csv_folder(spark, folder), root)
+    load = latest_load(spark, root)
+    parts = [spark.read.parquet(f"{load}/{spec.name}").select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"))
+             for spec in CLINICAL_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Reload all three CSV files into a target and report rows per table."""
-    return full_refresh(spark, data_dir, _target(spark, target))
+    return full_refresh(spark, received(spark, data_dir), _target(spark, target))
 
 
 def check_tables_exist(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """After a full refresh, each keyed table exists in the target."""
     root = _target(spark, target)
-    full_refresh(spark, data_dir, root)
-    found = [(t, 1 if has_commit_record(spark, f"{root}/{t}") else 0) for t in CSV_TABLES]
+    full_refresh(spark, received(spark, data_dir), root)
+    load = latest_load(spark, root)
+    found = [(t, 1 if has_commit_record(spark, f"{load}/{t}") else 0) for t in CSV_TABLES]
     observed = spark.createDataFrame(found, "subject string, observed bigint")
     return check_rows(observed, "tables", "exists", F.col("subject"), F.col("observed"), 1, "==")
 
@@ -146,7 +179,7 @@ def check_row_counts(spark: SparkSession, data_dir: str, expected: dict[str, int
     """Row count of each loaded table against an expected count (0 by default)."""
     expected = expected or {t: 0 for t in CSV_TABLES}
     root = _target(spark, target)
-    counts = full_refresh(spark, data_dir, root)
+    counts = full_refresh(spark, received(spark, data_dir), root)
     exp = spark.createDataFrame(list(expected.items()), "table_name string, expected bigint")
     joined = counts.join(exp, "table_name")
     return check_rows(joined, "tables", "row_count", F.col("table_name"), F.col("loaded_rows"), F.col("expected"), "==")
@@ -236,21 +269,21 @@ def diff_patients_since_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.select("patient_id", "op", "changed_columns")
 
 
-
-
 def main(argv: list[str] | None = None) -> int:
     """Reload the three CSV tables into a target folder and print the counts.
 
-    python -m cdclake.plans.loading <data_dir> <target>
+    python -m cdclake.plans.loading <data_dir> <target> [--csv]
     """
     import argparse
 
     parser = argparse.ArgumentParser(description="Full refresh of the keyed clinical tables.")
     parser.add_argument("data_dir", help="folder with patient_csv, appointment_csv and lab_csv tables")
-    parser.add_argument("target", help="folder receiving <table> and _rejects/<table>")
+    parser.add_argument("target", help="folder receiving load-<time>/<table> and load-<time>/_rejects/<table>")
+    parser.add_argument("--csv", action="store_true", help="data_dir holds CSV files in patients/, appointments/ and lab_results/")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("cdclake-full-refresh").getOrCreate()
-    for row in full_refresh_load(spark, args.data_dir, args.target).collect():
+    rows = (csv_folder if args.csv else received)(spark, args.data_dir)
+    for row in full_refresh(spark, rows, args.target).collect():
         print(f"{row.table_name}: loaded {row.loaded_rows}, rejected {row.rejected_rows}")
     return 0
 

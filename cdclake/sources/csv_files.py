@@ -37,6 +37,12 @@ def write_csv(df: DataFrame, spec: TableSpec, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """Read CSV files as text columns (no type inference)."""
-    schema = StructType([StructField(c, StringType()) for c in spec.column_names])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a folder of CSV files as text columns, found by header name in any order.
+
+    All files of the folder share one header; another one raises an error
+    instead of shifting values into wrong columns.
+    """
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    schema = StructType([StructField(c, StringType()) for c in header])
+    rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(schema).csv(path)
+    return rows.select(*spec.column_names)

@@ -46,6 +46,14 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(hadoop_path))
 
 
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """The last path by name that matches a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((str(status.getPath()) for status in fs.globStatus(hadoop_path) or []), default=None)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     jvm = spark.sparkContext._jvm

@@ -246,3 +246,20 @@ def test_sequence_and_numbering_by_broadcast_and_by_shuffle(spark):
     finally:
         spark.conf.set(setting, before)
     assert [r[2] for r in broadcast[1] if r[0] == 1] == list(range(300))
+
+
+def test_lab_trend_alerts(spark, workdir):
+    import json
+
+    from cdclake.plans.history import lab_trend_alerts
+    from cdclake.sources.change_log import CHANGE_LOG_SCHEMA
+
+    # Made-up lab results for the test: (id, patient, test, value, recorded); the range is 4 to 6.
+    labs = [(1, 1, "a1c", 5.0, 10), (2, 1, "a1c", 6.0, 20), (3, 1, "a1c", 6.1, 30), (4, 1, "a1c", None, 40), (5, 1, "a1c", 3.9, 50),
+            (7, 1, "a1c", 4.0, 60), (6, 1, "a1c", 7.0, 60), (8, 1, "A1C", 9.0, 70), (9, 2, "a1c", 9.0, 80), (10, None, "a1c", 1.0, 90)]
+    log = [(json.dumps({"result_id": i}).encode(), json.dumps({"op": "c", "after": {
+        "result_id": i, "patient_id": p, "test_name": t, "result_value": v, "reference_min": 4.0, "reference_max": 6.0,
+        "recorded_at": at}}).encode(), "clinic.public.lab_results", 0, i, None, 0) for i, p, t, v, at in labs]
+    spark.createDataFrame(log, CHANGE_LOG_SCHEMA).write.parquet(f"{workdir}/change_log.parquet")
+    got = sorted((r.result_id, r.position, r.previous_result_id, r.previous_position) for r in lab_trend_alerts(spark, workdir).collect())
+    assert got == [(3, "above", 2, "within"), (5, "below", 3, "above"), (6, "above", 5, "below"), (7, "within", 6, "above")]

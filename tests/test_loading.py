@@ -38,9 +38,9 @@ def test_rejects_and_refresh_counts(spark, data, workdir):
 
 def test_refresh_rerun_changes_nothing(spark, sf001, workdir):
     first = sorted(loading.full_refresh_load(spark, sf001, workdir).collect())
-    before = sorted(spark.read.parquet(f"{workdir}/appointments").collect())
+    before = sorted(spark.read.parquet(f"{loading.latest_load(spark, workdir)}/appointments").collect())
     second = sorted(loading.full_refresh_load(spark, sf001, workdir).collect())
-    after = sorted(spark.read.parquet(f"{workdir}/appointments").collect())
+    after = sorted(spark.read.parquet(f"{loading.latest_load(spark, workdir)}/appointments").collect())
     assert first == second and before == after
 
 
@@ -158,3 +158,38 @@ def test_snapshot_events_offsets(spark, data):
         assert set(value) == {"op", "before", "after"} and value["op"] == "r" and value["before"] is None
         table = r.topic.rsplit(".", 1)[1]
         assert value["after"][model.KEYS[table]] == r.record_id
+
+
+def made_up_tables(spark, labs=1):
+    """Made-up rows as received: one patient with an appointment and some lab results."""
+    from cdclake.spec import CLINICAL_TABLES
+
+    values = {"patient_id": "1", "appointment_id": "2", "first_name": 'Ann, "A"\nB'}
+    one = {s.name: spark.createDataFrame([tuple(values.get(c) for c in s.column_names)], ", ".join(f"{c} string" for c in s.column_names))
+           for s in CLINICAL_TABLES}
+    results = spark.range(labs).selectExpr(*[f"cast({'id' if c == 'result_id' else values.get(c, 'null')} as string) as {c}"
+                                             for c in one["lab_results"].columns])
+    return one | {"lab_results": results}
+
+
+def test_failed_refresh_keeps_the_load_before(spark, workdir):
+    loading.full_refresh(spark, made_up_tables(spark), workdir)
+    before = loading.latest_load(spark, workdir)
+    broken = made_up_tables(spark, 3)
+    broken["lab_results"] = broken["lab_results"].selectExpr("raise_error('made-up failure') as result_id", "* except (result_id)")
+    with pytest.raises(Exception, match="made-up failure"):
+        loading.full_refresh(spark, broken, workdir)
+    assert loading.latest_load(spark, workdir) == before
+    loading.full_refresh(spark, made_up_tables(spark, 3), workdir)
+    assert spark.read.parquet(f"{loading.latest_load(spark, workdir)}/lab_results").count() == 3
+
+
+def test_csv_columns_are_found_by_name(spark, workdir):
+    from cdclake.sources.csv_files import CSV_OPTIONS
+
+    for table, rows in made_up_tables(spark, 2).items():
+        rows.select(*reversed(rows.columns)).write.options(**CSV_OPTIONS).csv(f"{workdir}/csv/{table}")
+    got = sorted(tuple(r) for r in loading.load_csv_folder(spark, f"{workdir}/csv", f"{workdir}/t").collect())
+    assert got == [("appointments", 2), ("lab_results", 0), ("lab_results", 1), ("patients", 1)]
+    name = spark.read.parquet(f"{loading.latest_load(spark, f'{workdir}/t')}/patients").first().first_name
+    assert name == 'Ann, "A"\nB'
