@@ -16,6 +16,7 @@ An empty table gives no rows. Other columns of the documents are ignored.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -36,34 +37,42 @@ ORC_OPTIONS = {
 }
 # Documents turned into ids at a time.
 CHUNK = 500
+# ASCII signs without the apostrophe, which starts contractions, and the letters of Latin-1.
+PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+# What a lower-case plain word is cut into.
+RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordMemo:
     """``memo[word]``: a word's ids as little-endian 32-bit integers.
 
-    For tokenizers that cut texts at white space and drop it, so that the ids
-    of a text are those of its words in turn. They also part letters from a
-    final comma or full stop and ignore case, which lets ASCII words share
-    the ids of their bare form.
+    For byte-level tokenizers that ignore case, cut texts at white space and
+    drop it, so that the ids of a text are those of its words in turn. They
+    also part letters, single digits and other signs, so words of plain
+    characters are put together from such runs, which repeat far more often.
     """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer, as_bytes = Tokenizer.from_file(tokenizer_file), ByteLevel(add_prefix_space=False, use_regex=False)
+    model = tokenizer.model
+
+    def run_ids(run: str) -> bytes:
+        mapped = run if run.isascii() else as_bytes.pre_tokenize_str(run)[0][0]
+        return b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(mapped)])
+
+    runs = WordMemo(run_ids)
 
     def ids(word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():
-            return memo[word[:-1]] + memo[word[-1:]]
-        if not word.isalpha():
-            found = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        elif word.islower():  # nothing to normalise or to cut
-            found = [token.id for token in tokenizer.model.tokenize(word.decode())]
-        else:
-            return memo[word.lower()]
-        return np.array(found, "<i4").tobytes()
-
-    memo = WordMemo(ids, limit=800_000)
-    return memo
+        text = word.decode("utf-8", "replace")
+        if word.isalpha():
+            return runs[text.lower()]
+        if PLAIN.fullmatch(text) and "<|" not in text:
+            return b"".join([runs[run] for run in RUNS.findall(text.lower())])
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    return WordMemo(ids, limit=800_000)
 
 
 def encode_text(text: bytes | None, tokenizer_file: str, end_id: int) -> bytes:
