@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdclake.llm.samples import sample_documents
 from cdclake.llm.words import WordMemo, words_of
 
 BUCKETS = 2_048
@@ -102,7 +103,7 @@ def fit_quality(labelled: DataFrame, metadata: list[str]) -> Machine:
     def features(rows: pd.DataFrame) -> pd.Series:
         return pd.Series(list(_features(rows["text"], rows.drop(columns="text"))))
 
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
+    sample = sample_documents(labelled.where("label is not null"), SAMPLE_DOCUMENTS)
     found = sample.select(features.asNondeterministic()(_inputs("text", metadata)).alias("x"), F.col("label").cast("float").alias("y")).toArrow()
     size = BUCKETS + STATISTICS + len(metadata)
     if not found.num_rows:

@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdclake.llm.samples import most_counted, sample_documents
 from cdclake.llm.words import WordMemo
 
 CLASSES = 128
@@ -214,8 +215,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def fit_scorer(training: DataFrame, counts: DataFrame) -> Scorer:
     """Learn from the training documents and their ``word_counts``."""
-    top = counts.orderBy(F.desc("count"), "word").limit(COUNTED_WORDS).collect()
-    known = {row["word"].encode(): row["count"] for row in top}
+    known = {word.encode(): count for word, count in most_counted(counts, COUNTED_WORDS)}
     frequent = [word for word in list(known)[:FREQUENT_WORDS] if word != END]
     rest = np.zeros((CLASSES, 2))
     for row in counts.groupBy(_word_class(F.col("word")).alias("c")).agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).collect():
@@ -223,8 +223,8 @@ def fit_scorer(training: DataFrame, counts: DataFrame) -> Scorer:
     for word in [*frequent, *([END] if END in known else [])]:
         rest[word_class(word)] -= known[word], 1
     scorer = Scorer(frequent, known, rest)
-    sample = training.select("doc_id", F.col("text").cast("binary").alias("text")).orderBy(F.xxhash64("doc_id"), "text")
-    texts = [scorer.tokens(row["text"])[-1_000:] for row in sample.limit(SAMPLE_DOCUMENTS).toLocalIterator()]
+    sample = sample_documents(training.select("doc_id", F.col("text").cast("binary").alias("text")), SAMPLE_DOCUMENTS)
+    texts = [scorer.tokens(row["text"])[-1_000:] for row in sample.toLocalIterator()]
     scorer.model.train([np.array([scorer.outcome(word) for word in text]) for text in texts])
     return scorer
 

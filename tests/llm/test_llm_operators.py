@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cdclake.llm import decontaminate, language_id, mixing, nearest, piece_counts, quality, recurrent_lm, simhash, token_files
+from cdclake.llm import decontaminate, language_id, mixing, nearest, piece_counts, quality, recurrent_lm, samples, simhash, token_files
 from cdclake.llm.conversations import rotate_perspectives
 from cdclake.session import fresh_dir
 
@@ -241,3 +241,19 @@ def test_every_participant_becomes_the_assistant(spark):
     assert row["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n<|im_start|>assistant\nHello")
     assert [row["text"][a:b] for a, b in row["learn"]] == ["Hello<|im_end|>\n"] and row["n_turns"] == 5
     assert [found[1, "ann"]["text"][a:b] for a, b in found[1, "ann"]["learn"]] == ["Hi<|im_end|>\n", "<|im_end|>\n", "<|im_end|>\n"]
+
+
+def test_samples_and_top_lists_are_those_of_a_full_sort(spark):
+    docs = frame(spark, [*ODD, *((i, english(3, i), None, None, None) for i in range(10, 3000)), (None, "x", None, None, None)])
+    every = [r["doc_id"] for r in docs.orderBy(F.xxhash64("doc_id"), "text").collect()]
+    assert [r["doc_id"] for r in samples.sample_documents(docs, 40).collect()] == every[:40]
+    assert samples.sample_documents(docs, 9_999).count() == len(every)
+    assert samples.sample_documents(docs.limit(0), 5).count() == 0
+    words = [(f"w{i}", 1 + 5_000 // (i + 1)) for i in range(2_000)]
+    counts = frame(spark, words, "word string, count long")
+    top = samples.most_counted(counts, 300)
+    assert 250 <= len(top) <= 300 and set(top) <= set(words)
+    assert [count for _, count in top] == [count for _, count in words[:len(top)]]  # of equal counts, any may be left out
+    same = frame(spark, [(f"w{i}", 1) for i in range(2_000)], "word string, count long")
+    assert 200 <= len(samples.most_counted(same, 300)) <= 300
+    assert len(samples.most_counted(counts, 2_000)) == 2_000 and samples.most_counted(counts.limit(0), 5) == []
