@@ -8,16 +8,18 @@ its probability by their counts in all training documents. So probabilities
 add up to one over all words, with one place per class for words never seen.
 
 The network is a small gated recurrent unit in numpy. It is trained by
-truncated backpropagation on a bounded sample of the training documents,
-while the word counts come from all of them. Scoring carries the state from
-window to window, so a document is read whole whatever its length.
+truncated backpropagation on all training documents, each read whole. Tasks
+train side by side on their shares of the texts, and their weights are
+averaged after each round. Scoring carries the state from window to window,
+so a document is read whole whatever its length.
 """
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Any
 
@@ -27,14 +29,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdclake.llm.samples import most_counted, sample_documents
+from cdclake.llm.samples import most_counted
 from cdclake.llm.words import WordMemo
 
 CLASSES = 128
 # Words that are outcomes of their own, and words whose counts every task holds.
 FREQUENT_WORDS = 2_000
 COUNTED_WORDS = 200_000
-SAMPLE_DOCUMENTS = 2_000
+# Tokens that a task trains on in a round at least, and that it holds at once.
+TASK_TOKENS = 1_000_000
+HELD_TOKENS = 4_000_000
+# Shorter training texts are read repeatedly until they come to so many tokens.
+LEAST_TOKENS = 1_200_000
 SMOOTHING = 0.1
 END = b""
 COUNT_BITS = 48
@@ -45,6 +51,10 @@ def word_class(word: bytes) -> int:
     return 1 + zlib.crc32(word.decode("utf-8", "replace")[-2:].encode()) % (CLASSES - 1) if word else 0
 
 
+def tokens_of(text: bytes | None) -> list[bytes]:
+    return [*(text or b"").lower().split(), END]
+
+
 def _word_class(word: Column) -> Column:
     ending = F.crc32(F.right(word, F.lit(2)).cast("binary"))
     return F.when(word == "", 0).otherwise(1 + ending % (CLASSES - 1)).cast("int")
@@ -80,67 +90,82 @@ class GatedModel:
         With ``gradient`` the output weights' gradients of their negative sum
         are added to it, and the states' gradient is returned as well.
         """
-        w, rows, classes = self.weights, np.arange(len(tokens)), self.class_of[tokens]
-        shares = _softmax(states @ w["classes"] + w["class_bias"])
-        found, back = np.log(shares[rows, classes]), None
-        if gradient is not None:
-            shares[rows, classes] -= 1
-            gradient["classes"] += states.T @ shares
-            gradient["class_bias"] += shares.sum(axis=0)
-            back = shares @ w["classes"].T
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(len(self.starts)))
+        w, order = self.weights, np.argsort(self.class_of[tokens], kind="stable")
+        states, tokens, classes = states[order], tokens[order], self.class_of[tokens[order]]
+        logs, back = np.empty(len(tokens), "f4"), np.empty_like(states)
+        for a in range(0, len(tokens), 1_024):  # few enough for the processor's cache
+            some, wanted = states[a:a + 1_024], classes[a:a + 1_024]
+            shares, picked = _softmax(some @ w["classes"] + w["class_bias"]), (np.arange(len(wanted)), wanted)
+            logs[a:a + 1_024] = np.log(shares[picked])
+            if gradient is not None:
+                shares[picked] -= 1
+                gradient["classes"] += some.T @ shares
+                gradient["class_bias"] += shares.sum(axis=0)
+                back[a:a + 1_024] = shares @ w["classes"].T
+        cuts = np.searchsorted(classes, np.arange(len(self.starts))).tolist()
         for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
             first, last = self.starts[c], self.starts[c + 1]
             if a == b or last - first == 1:
                 continue
-            at = order[a:b]
-            shares = _softmax(states[at] @ w["words"][first:last].T + w["word_bias"][first:last])
-            inside = np.arange(b - a), tokens[at] - first
-            found[at] += np.log(shares[inside])
+            shares = _softmax(states[a:b] @ w["words"][first:last].T + w["word_bias"][first:last])
+            picked = np.arange(b - a), tokens[a:b] - first
+            logs[a:b] += np.log(shares[picked])
             if gradient is not None:
-                shares[inside] -= 1
-                gradient["words"][first:last] += shares.T @ states[at]
+                shares[picked] -= 1
+                gradient["words"][first:last] += shares.T @ states[a:b]
                 gradient["word_bias"][first:last] += shares.sum(axis=0)
-                back[at] += shares @ w["words"][first:last]
-        return found, back
-
-    def train(self, documents: list[np.ndarray], streams: int = 64, window: int = 16, rounds: int = 1_200, rate: float = 0.01) -> None:
-        """Adam on windows of ``window`` tokens; gradients stop at a window's start, states carry on."""
-        if not documents:
-            return
-        text = np.concatenate(documents)
+                back[a:b] += shares @ w["words"][first:last]
+        place = np.argsort(order)
+        return logs[place], None if gradient is None else back[place]
+
+    def train(self, text: np.ndarray, rates: Callable[[int], float], moments: dict[str, np.ndarray], streams: int = 256, window: int = 16) -> None:
+        """One pass of Adam over the whole text, ``streams`` parts of it side by side.
+
+        Gradients stop at the start of a window of ``window`` tokens, states
+        carry on. ``moments`` keeps Adam's means between calls; ``rates``
+        gives the rate of a step by the steps before it.
+        """
+        streams = min(streams, -(-len(text) // window))
+        text = np.concatenate([[0], text])  # the first token follows an end
         length = -(-(len(text) - 1) // streams)
         text = np.resize(text, streams * length + 1)
-        inputs, targets = text[:-1].reshape(streams, length), text[1:].reshape(streams, length)
-        moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
+        inputs, targets = text[:-1].reshape(streams, length).T, text[1:].reshape(streams, length).T
         state, n = np.zeros((streams, self.units), "f4"), self.units
-        for at in range(rounds):
-            columns = (np.arange(window) + at * window) % length
+        for first in range(0, length, window):
+            read, wanted = inputs[first:first + window], targets[first:first + window]
+            starts = (read == 0)[:, :, None]  # of documents
             gradient = {name: np.zeros_like(w) for name, w in self.weights.items()}
             before, steps = [], []
-            for column in columns:
-                state = np.where((inputs[:, column] == 0)[:, None], 0, state).astype("f4")  # a document starts
-                before.append(state)
-                steps.append(self.step(state, inputs[:, column]))
+            for tokens, start in zip(read, starts):
+                before.append(np.where(start, np.float32(0), state))
+                steps.append(self.step(before[-1], tokens))
                 state = steps[-1][0]
-            _, back = self.log_probabilities(np.concatenate([s[0] for s in steps]), targets[:, columns].T.ravel(), gradient)
-            back, carried = back.reshape(window, streams, n), np.zeros((streams, n), "f4")
-            for t in reversed(range(window)):
+            _, back = self.log_probabilities(np.concatenate([s[0] for s in steps]), wanted.ravel(), gradient)
+            back, carried = back.reshape(len(read), streams, n), np.zeros((streams, n), "f4")
+            to_given, to_own = np.empty((2, len(read), streams, 3 * n), "f4")
+            for t in reversed(range(len(read))):
                 _, keep, reset, new, own = steps[t]
                 total = back[t] + carried
-                to_new = total * (1 - keep) * (1 - new ** 2)
-                gates = np.concatenate([total * (before[t] - new) * keep * (1 - keep), to_new * own * reset * (1 - reset)], axis=1)
-                to_own = np.concatenate([gates, to_new * reset], axis=1)
-                np.add.at(gradient["input"], inputs[:, columns[t]], np.concatenate([gates, to_new], axis=1))
-                gradient["state"] += before[t].T @ to_own
-                carried = np.where((inputs[:, columns[t]] == 0)[:, None], 0, total * keep + to_own @ self.weights["state"].T)
-            step = rate * min(1, 2 * (1 - at / rounds))
-            for name, (mean, square) in moments.items():
-                g = gradient[name] / streams
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                self.weights[name] -= step * (mean / (1 - 0.9 ** (at + 1))) / (np.sqrt(square / (1 - 0.99 ** (at + 1))) + 1e-6)
+                to_new = total * (1 - keep) * (1 - new * new)
+                to_given[t, :, :n] = to_own[t, :, :n] = total * (before[t] - new) * keep * (1 - keep)
+                to_given[t, :, n:2 * n] = to_own[t, :, n:2 * n] = to_new * own * reset * (1 - reset)
+                to_given[t, :, 2 * n:], to_own[t, :, 2 * n:] = to_new, to_new * reset
+                carried = np.where(starts[t], np.float32(0), total * keep + to_own[t] @ self.weights["state"].T)
+            gradient["state"] = np.concatenate(before).T @ to_own.reshape(-1, 3 * n)
+            order = np.argsort(read, axis=None, kind="stable")
+            tokens, firsts = np.unique(read.ravel()[order], return_index=True)
+            gradient["input"][tokens] = np.add.reduceat(to_given.reshape(-1, 3 * n)[order], firsts)
+            self._adam(gradient, rates, moments, streams)
+
+    def _adam(self, gradient: dict[str, np.ndarray], rates: Callable[[int], float], moments: dict[str, Any], streams: int) -> None:
+        done = moments.get("steps", 0)
+        moments["steps"] = done + 1
+        for name, g in gradient.items():
+            mean, square = moments.setdefault(name, np.zeros((2, *g.shape), "f4"))
+            g /= streams
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.weights[name] -= rates(done) / (1 - 0.9 ** (done + 1)) * mean / (np.sqrt(square / (1 - 0.99 ** (done + 1))) + 1e-6)
 
     def score(self, documents: list[np.ndarray], together: int = 4_000, predicted: int = 16_384) -> np.ndarray:
         """Natural log probability of each document, all its tokens counted.
@@ -172,8 +197,11 @@ class GatedModel:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return shares / shares.sum(axis=1, keepdims=True)
+    """Shares per row, in the place of ``scores``."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 class Scorer:
@@ -193,9 +221,6 @@ class Scorer:
     def outcome(self, word: bytes) -> int:
         return self.outcomes.get(word, int(self.model.starts[word_class(word)]))
 
-    def tokens(self, text: bytes | None) -> list[bytes]:
-        return [*(text or b"").lower().split(), END]
-
 
 @lru_cache(maxsize=1)
 def _word_values(scorer: Broadcast) -> WordMemo:
@@ -213,8 +238,74 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.union(docs.agg(F.count(F.lit(1)).alias("count")).where("count > 0").select(F.lit(""), "count"))
 
 
-def fit_scorer(training: DataFrame, counts: DataFrame) -> Scorer:
-    """Learn from the training documents and their ``word_counts``."""
+def _held(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The texts joined to pieces of about ``HELD_TOKENS``."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= HELD_TOKENS:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _added(a: tuple[int, dict[str, np.ndarray]] | None, b: tuple[int, dict[str, np.ndarray]] | None) -> tuple[int, dict[str, np.ndarray]] | None:
+    if a is None or b is None:
+        return b if a is None else a
+    return a[0] + b[0], {name: w + b[1][name] for name, w in a[1].items()}
+
+
+def train_on_all(scorer: Scorer, training: DataFrame, tokens: int) -> None:
+    """Train the scorer's model on every token of ``training``, ``tokens`` in all.
+
+    Each text takes part in one round. A round reads as much as all before it,
+    so few tasks find the direction and many follow it; the model after a
+    round is the mean of its tasks' models, weighted by their tokens.
+    """
+    if not tokens:
+        return
+    outcomes, starts = scorer.outcomes, scorer.model.starts
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = WordMemo(lambda word: outcomes.get(word, int(starts[word_class(word)])))
+        for batch in batches:
+            texts = (tokens_of(text.as_py()) for text in batch.column("text"))
+            coded = [np.fromiter(map(memo.__getitem__, text), np.int16, len(text)).tobytes() for text in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(coded, pa.binary())], names=["outcomes"])
+
+    texts = training.select(F.col("text").cast("binary").alias("text")).mapInArrow(encoded, "outcomes binary")
+    texts = texts.withColumn("_place", F.rand(0)).checkpoint()
+    most_tasks, repeats = texts.rdd.getNumPartitions(), -(-LEAST_TOKENS // tokens)
+    streams, window = int(np.clip(tokens // 20_000, 64, 512)), 16
+    bounds = [0.0, *(0.5 ** k for k in reversed(range(1 + int(np.log2(max(tokens / TASK_TOKENS, 1))))))]
+    for low, high in zip(bounds, bounds[1:]):
+        tasks = int(np.clip((high - low) * tokens // TASK_TOKENS, 1, most_tasks))
+        steps = (high - low) * tokens * repeats / tasks / streams / window
+        start = texts.sparkSession.sparkContext.broadcast(scorer.model)
+
+        def rate(done: int, low: float = low, high: float = high, steps: float = steps) -> float:
+            left = 1 - low - (high - low) * done / steps
+            return 0.01 * (streams / 64) ** 0.5 * min(1, max(0.02, 2 * left))
+
+        def trained(rows: Iterable[Any], start: Broadcast = start, rate: Callable[[int], float] = rate) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+            model, moments, read = copy.deepcopy(start.value), {}, 0
+            for text in _held(np.frombuffer(row["outcomes"], np.int16) for row in rows):
+                model.train(np.tile(text, repeats), rate, moments, streams, window)
+                read += len(text)
+            if read:
+                yield read, {name: np.float32(read) * w for name, w in model.weights.items()}
+
+        chosen = texts.where((F.col("_place") >= low) & (F.col("_place") < high)).select("outcomes")
+        total = chosen.repartition(tasks).rdd.mapPartitions(trained).treeAggregate(None, _added, _added)
+        if total is not None:
+            scorer.model.weights = {name: (w / total[0]).astype("f4") for name, w in total[1].items()}
+        start.unpersist()
+
+
+def fit_scorer(training: DataFrame, counts: DataFrame, tokens: int) -> Scorer:
+    """Learn from the training documents and their ``word_counts``, ``tokens`` in all."""
     known = {word.encode(): count for word, count in most_counted(counts, COUNTED_WORDS)}
     frequent = [word for word in list(known)[:FREQUENT_WORDS] if word != END]
     rest = np.zeros((CLASSES, 2))
@@ -223,9 +314,7 @@ def fit_scorer(training: DataFrame, counts: DataFrame) -> Scorer:
     for word in [*frequent, *([END] if END in known else [])]:
         rest[word_class(word)] -= known[word], 1
     scorer = Scorer(frequent, known, rest)
-    sample = sample_documents(training.select("doc_id", F.col("text").cast("binary").alias("text")), SAMPLE_DOCUMENTS)
-    texts = [scorer.tokens(row["text"])[-1_000:] for row in sample.toLocalIterator()]
-    scorer.model.train([np.array([scorer.outcome(word) for word in text]) for text in texts])
+    train_on_all(scorer, training, tokens)
     return scorer
 
 
@@ -243,7 +332,7 @@ def score_documents(docs: DataFrame, training: DataFrame, carry: dict[str, Colum
     counts = word_counts(training).checkpoint()
     n, v = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     base_log = float(np.log10(n + SMOOTHING * (v + 1)))
-    scorer = spark.sparkContext.broadcast(fit_scorer(training, counts))
+    scorer = spark.sparkContext.broadcast(fit_scorer(training, counts, n))
     carry = carry or {}
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +341,7 @@ def score_documents(docs: DataFrame, training: DataFrame, carry: dict[str, Colum
             columns: dict[str, list[Any]] = {c: [] for c in ("n_tokens", "_known", "_counted", "_model", "_rare")}
             documents = []
             for text in batch.column("_text"):
-                tokens = known.tokens(text.as_py())
+                tokens = tokens_of(text.as_py())
                 packed = np.fromiter(map(values.__getitem__, tokens), np.int64, len(tokens))
                 outcomes, seen = packed >> COUNT_BITS, (packed & ((1 << COUNT_BITS) - 1)) - 1
                 rare = Counter(tokens[i] for i in np.flatnonzero(seen < 0))

@@ -173,6 +173,13 @@ def test_likelihoods_beat_word_frequencies(spark):
     assert recurrent_lm.score_documents(new, train.limit(0)).where("n_known = 0").count() == 6
 
 
+def test_likelihoods_are_learnt_from_whole_texts_in_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "TASK_TOKENS", 10_000)  # several rounds and tasks
+    rows = [(i, "left right " * 400 + "filler " * 1_200, None, None, None) for i in range(40)]
+    found = recurrent_lm.score_documents(frame(spark, [(1, "left right " * 30, None, None, None)]), frame(spark, rows).repartition(4)).first()
+    assert found["score"] > found["base_score"] / 2
+
+
 def test_probabilities_add_up_and_state_is_carried():
     model = recurrent_lm.GatedModel(np.array([1, 4, 3]), units=5)
     states = np.random.default_rng(0).standard_normal((1, 5)).astype("f4")
