@@ -28,6 +28,10 @@ from cdclake.llm.words import WordMemo, words_of
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
+# Parts of a long text that each give a piece to the sample.
+PARTS = 6
+CUT_WORDS = re.compile(r"^\S+\s|\s\S+$")
+
 # Bits of a count in a sum of packed counts.
 LANE = 40
 
@@ -112,22 +116,38 @@ def identify(text: bytes | None, samples: Samples) -> tuple[str, float, float |
     return samples[best][0], 1 / (1 + bits[best] / second), phrases[best] / (letters + runs)
 
 
+def _pieces(chars: int) -> Column:
+    """A text of up to ``chars`` characters whole, else a piece of every part, at a place drawn by a hash."""
+    length, size = F.char_length("text"), chars // PARTS
+    pieces = []
+    for i in range(PARTS):
+        drawn = F.pmod(F.xxhash64("doc_id", F.lit(i)), F.lit(1 << 20)) / (1 << 20)
+        start = F.floor(length * i / PARTS + drawn * (length / PARTS - size))
+        pieces.append(F.substring("text", (start + 1).cast("int"), F.lit(size)))
+    return F.when(length <= chars, F.array("text")).otherwise(F.array(*pieces))
+
+
+def _letters(pieces: list[str]) -> str:
+    whole = pieces if len(pieces) == 1 else [CUT_WORDS.sub("", piece) for piece in pieces]
+    return " ".join(LETTERS.findall(" ".join(whole).lower()))
+
+
 def language_samples(labelled: DataFrame, texts: int = 100, chars: int = 600) -> Samples:
     """Sample text per language from ``doc_id, text, lang`` rows.
 
     At most ``texts`` documents per language, picked by a hash of their id,
-    give at most ``chars`` characters each; rows without language or text
-    take no part. The bound keeps the automata small enough for every task.
+    give at most ``chars`` characters each, from all parts of their text;
+    rows without language or text take no part. The bound keeps the automata small enough for every task.
     """
     picked = (
         labelled.where("lang is not null and text is not null")
-        .select("lang", F.xxhash64(F.col("doc_id").cast("string")).alias("_place"), F.substring("text", 1, chars).alias("_text"))
+        .select("lang", F.xxhash64(F.col("doc_id").cast("string")).alias("_place"), _pieces(chars).alias("_text"))
         .withColumn("_nth", F.expr("row_number() over (partition by lang order by _place, _text)"))
         .where(F.col("_nth") <= texts)
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("_nth", "_text"))).alias("_rows"))
     )
     return tuple(sorted(
-        (row["lang"], " ".join([" ", *(" ".join(LETTERS.findall(t.lower())) for _, t in row["_rows"]), " "]))
+        (row["lang"], " ".join([" ", *(_letters(t) for _, t in row["_rows"]), " "]))
         for row in picked.collect()
     ))
 

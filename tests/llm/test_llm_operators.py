@@ -40,6 +40,14 @@ def test_language_follows_the_labelled_text(spark):
     assert language_id.identify(b"text", ()) == ("und", 0.0, None)
 
 
+def test_language_samples_reach_past_a_common_header(spark):
+    header = "copyright notice " * 50
+    rows = [(i, header + (english if i % 2 else german)(2_000, i), "en" if i % 2 else "de", None, None) for i in range(20)]
+    found = dict(language_id.language_samples(frame(spark, rows)))
+    assert " strasse " in found["de"] and " street " in found["en"] and max(map(len, found.values())) <= 10 * 601 + 4
+    assert {word for text in found.values() for word in text.split()} <= set(f"{header} {english(99, 1)} {german(99, 1)}".split())
+
+
 def test_automaton_counts_longest_matches():
     text = "abracadabra alakazam"
     automaton = language_id.SuffixAutomaton(text)
