@@ -6,7 +6,8 @@ piece untouched, so exact hits of the pieces, found by one Aho-Corasick
 automaton for all items, lead to every occurrence. Each is verified by Myers'
 bit-parallel edit distance around the place where the hit puts it.
 
-Case and white space are ignored. Items shorter than ``MIN_CHARS`` say too
+Case and white space are ignored. Items shorter than ``MIN_CHARS`` must occur
+without an edit and as whole words. Such items of a single word say too
 little to prove a leak and take no part; nor do null items. The benchmark is
 sent to the tasks in blocks of bounded size, each matched against all
 documents.
@@ -40,6 +41,11 @@ def normalize(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether neither end of ``text[start:end]`` lies within a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def pieces(text: str, errors: int) -> list[tuple[int, str]]:
     """``text`` cut into ``errors + 1`` pieces of nearly equal length, with their offsets."""
     cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
@@ -89,7 +95,8 @@ class Matcher:
                     continue
                 checked[n] = start
                 if text.startswith(item.text, max(start, 0)):
-                    found[item.item_id] = 0
+                    if len(item.text) >= MIN_CHARS or whole_words(text, start, end + 1):
+                        found[item.item_id] = 0
                     continue
                 window = text[max(0, start - item.errors):start + len(item.text) + item.errors]
                 distance = edit_distance_within(item.text, window, item.errors)
@@ -108,12 +115,13 @@ def benchmark_blocks(benchmark: DataFrame, error_rate: float, block_chars: int =
     block, size = [], 0
     for item_id, text in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
         text = normalize(text)
-        if len(text) < MIN_CHARS:
+        short = len(text) < MIN_CHARS
+        if short and " " not in text:
             continue
         if block and size + len(text) > block_chars:
             yield block
             block, size = [], 0
-        block.append(Item(item_id, text, int(len(text) * error_rate)))
+        block.append(Item(item_id, text, 0 if short else int(len(text) * error_rate)))
         size += len(text)
     if block:
         yield block

@@ -111,6 +111,13 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = frame(spark, [(1, "So: WHICH\n water?", None, None, None), (2, "which waterfall", None, None, None), (3, "which watr", None, None, None),
+                         (4, "which waters, which water", None, None, None)])
+    benchmark = frame(spark, [(1, "Which water")], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()} == {(1, 1, 0), (4, 1, 0)}
+
+
 def test_bit_parallel_distance_matches_the_table():
     rng = random.Random(2)
     for _ in range(200):
