@@ -154,6 +154,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = E
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """``docs`` without those that contain a benchmark item, columns unchanged."""
-    leaking = benchmark_leaks(docs, benchmark, error_rate).select(F.col("doc_id").alias("_leaking_id")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking_id")), "left_anti")
+    """``docs`` without those that contain a benchmark item, columns unchanged.
+
+    Rows go by their own text, whatever other rows have the same id.
+    """
+    digest = F.xxhash64("text")
+    leaking = benchmark_leaks(docs.select(digest.alias("doc_id"), "text"), benchmark, error_rate)
+    return docs.join(leaking.select(F.col("doc_id").alias("_leaking")).distinct(), digest == F.col("_leaking"), "left_anti")

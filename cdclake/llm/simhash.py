@@ -135,6 +135,18 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return pairs.select("a", "b").union(hubs)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, *more: Column) -> DataFrame:
+    """``doc_id``, the ``more`` columns, ``fingerprint, component_id`` and ``_group``, which no two groups share."""
+    marked = docs.select("doc_id", *more, fingerprint_of("text", shingle_words).alias("fingerprint")).checkpoint()
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")).checkpoint()
+    linked = connected_components(fingerprint_links(prints)).withColumnRenamed("node", "fingerprint")
+    placed = prints.join(linked, "fingerprint", "left")
+    joined = placed.where("component is not null").groupBy("component").agg(F.min("_first").alias("_least"))
+    groups = placed.join(joined, "component", "left").select(
+        "fingerprint", F.coalesce("_least", "_first").alias("component_id"), F.coalesce("component", "fingerprint").alias("_group"))
+    return marked.join(groups, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint, component_id``, one row per document.
 
@@ -144,22 +156,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     their group but never name it unless all its ids are null. An empty table
     gives no rows.
     """
-    marked = docs.select("doc_id", fingerprint_of("text", shingle_words).alias("fingerprint")).checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first")).checkpoint()
-    linked = connected_components(fingerprint_links(prints)).withColumnRenamed("node", "fingerprint")
-    placed = prints.join(linked, "fingerprint", "left")
-    joined = placed.where("component is not null").groupBy("component").agg(F.min("_first").alias("_least"))
-    groups = placed.join(joined, "component", "left").select(
-        "fingerprint", F.coalesce("_least", "_first").alias("component_id"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group, the one with the smallest id; columns unchanged.
+    """One document of each group, one with the smallest id; columns unchanged.
 
-    Repeated rows of that id are cut to one as well.
+    Rows are told apart by id and text, so unrelated texts that share an id,
+    or have none, are all kept. Of one id's texts in a group the one with the
+    smallest hash stays, and repeated rows are cut to one.
     """
-    groups = near_duplicate_groups(docs, shingle_words)
-    kept = groups.select("component_id").distinct().withColumnRenamed("component_id", "_kept_id")
-    one_each = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    return one_each.dropDuplicates(["doc_id"])
+    digest = F.xxhash64("text")
+    rows = _grouped(docs, shingle_words, digest.alias("_digest")).groupBy("_group", "doc_id").agg(F.min("_digest").alias("_digest"))
+    kept = rows.groupBy("_group").agg(
+        F.min("doc_id").alias("_kept_id"), F.coalesce(F.min_by("_digest", "doc_id"), F.min("_digest")).alias("_kept_digest"))
+    one_each = docs.withColumn("_digest", digest).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
+    return one_each.dropDuplicates(["doc_id", "_digest"]).drop("_digest")

@@ -83,6 +83,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_unrelated_texts_with_one_id_or_none_are_kept(spark):
+    texts = [english(60, 1), german(60, 2), " ".join(f"word{i}" for i in range(60))]
+    rows = [(i, text, None, None, None) for i in (None, 7) for text in (texts if i is None else [f"{t} {t[::-1]}" for t in texts])]
+    docs = frame(spark, [*rows, rows[0], rows[3], (9, texts[0], None, None, None)])
+    kept = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(9, texts[0]), *((i, text) for i, text, *_ in rows[1:])], key=str)
+    benchmark = frame(spark, [(1, texts[1])], "item_id long, text string")
+    left = decontaminate.drop_leaking_documents(frame(spark, rows[:3]), benchmark).collect()
+    assert {r["text"] for r in left} == {texts[0], texts[2]}
+
+
 def test_two_bits_apart_share_a_key_and_crowded_keys_link(spark):
     rng = random.Random(5)
     values = [rng.getrandbits(64) - (1 << 63) for _ in range(60)]
