@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from cdclake.llm.conversations import rotate_perspectives
 from cdclake.llm.decontaminate import benchmark_leaks
 from cdclake.llm.language_id import language_of, language_samples
+from cdclake.llm.lexical_search import rank_documents
 from cdclake.llm.mixing import mix_sources
 from cdclake.llm.nearest import nearest_rows
 from cdclake.llm.piece_counts import piece_count
 from cdclake.llm.quality import fit_quality, quality_of
 from cdclake.llm.recurrent_lm import score_documents
+from cdclake.llm.repeated_lines import dropped_lines, line_bitmaps, with_bitmaps, without_lines
 from cdclake.llm.simhash import near_duplicate_groups
 from cdclake.llm.token_files import token_index, tokenizer_path, write_token_files
 from cdclake.session import fresh_dir
@@ -96,3 +98,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from each participant's side."""
     return rotate_perspectives(table(spark, data_dir, "conversations"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them ten or more documents share, and a digest of the rest."""
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked, text, dropped = with_bitmaps(docs, line_bitmaps(docs)), F.col("row.text"), F.col("dropped")
+    return marked.select(
+        "row.doc_id", F.size(F.split(text, "\n")).cast("long").alias("n_lines"), dropped_lines(dropped).alias("n_dropped"),
+        F.sha2(without_lines(text, dropped), 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item, by shared words."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
