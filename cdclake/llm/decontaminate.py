@@ -8,15 +8,17 @@ bit-parallel edit distance around the place where the hit puts it.
 
 Case and white space are ignored. Items shorter than ``MIN_CHARS`` must occur
 without an edit and as whole words. Such items of a single word say too
-little to prove a leak and take no part; nor do null items. The benchmark is
+little to prove a leak and take no part; nor do null items. Scripts that
+write words without spaces have no marks of whole words, and there up to
+``SPACELESS_WORD`` characters count as one. The benchmark is
 sent to the tasks in blocks of bounded size, each matched against all
 documents.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -25,8 +27,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdclake.llm.words import held_alone
+
 ERROR_RATE = 0.07
 MIN_CHARS = 40
+SPACELESS_WORD = 4
+# Thai to Tibetan, Burmese, Khmer, kana, and Chinese characters.
+SPACELESS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 # Characters of benchmark text matched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -43,7 +50,13 @@ def normalize(text: str) -> str:
 
 def whole_words(text: str, start: int, end: int) -> bool:
     """Whether neither end of ``text[start:end]`` lies within a word."""
-    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+    return not any(
+        0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() and not SPACELESS.search(text[at - 1:at + 1])
+        for at in (start, end))
+
+
+def single_word(text: str) -> bool:
+    return " " not in text and len(SPACELESS.findall(text)) <= SPACELESS_WORD
 
 
 def pieces(text: str, errors: int) -> list[tuple[int, str]]:
@@ -105,20 +118,21 @@ class Matcher:
         return found
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _matcher(block: Broadcast) -> Matcher:
     return Matcher(block.value)
 
 
 def benchmark_blocks(benchmark: DataFrame, error_rate: float, block_chars: int = BLOCK_CHARS) -> Iterator[list[Item]]:
-    """The items to search for, in lists of at most ``block_chars`` characters (or one item)."""
+    """The items to search for, in lists of at most ``block_chars`` characters (or one id's items)."""
     block, size = [], 0
-    for item_id, text in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
+    # Items with one id are neighbours and stay in one block, so that they are reported together.
+    for item_id, text in benchmark.where("text is not null").select("item_id", "text").orderBy("item_id").toLocalIterator():
         text = normalize(text)
         short = len(text) < MIN_CHARS
-        if short and " " not in text:
+        if not text or short and single_word(text):
             continue
-        if block and size + len(text) > block_chars:
+        if block and size + len(text) > block_chars and item_id != block[-1].item_id:
             yield block
             block, size = [], 0
         block.append(Item(item_id, text, 0 if short else int(len(text) * error_rate)))
@@ -159,5 +173,6 @@ def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, error_rate: fl
     Rows go by their own text, whatever other rows have the same id.
     """
     digest = F.xxhash64("text")
-    leaking = benchmark_leaks(docs.select(digest.alias("doc_id"), "text"), benchmark, error_rate)
-    return docs.join(leaking.select(F.col("doc_id").alias("_leaking")).distinct(), digest == F.col("_leaking"), "left_anti")
+    leaking = benchmark_leaks(docs.select(digest.alias("doc_id"), "text"), benchmark, error_rate).select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("doc_id"))
+    return rows.join(leaking, "doc_id", "left_anti").select("row.*")

@@ -4,8 +4,9 @@ For each language a suffix automaton is built over a sample of its text. A
 word is parsed greedily into the longest pieces that occur in that sample,
 with the spaces around words taking part, so a known word is one phrase and a
 foreign one falls into several. The language whose sample parses the text
-into the fewest phrases, each weighted by the bits that name a place in the
-sample, wins.
+into the fewest phrases wins. A phrase counts the same in all languages and a
+letter that a sample lacks counts as ``UNSEEN`` phrases, so a language with
+little text to learn from wins no texts of others.
 
 Only letters count: everything else parts words, and case is ignored. A null
 text, or one without a letter, is ``und`` (undetermined) with score 0, as is
@@ -17,16 +18,17 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cdclake.llm.words import WordMemo, words_of
+from cdclake.llm.words import WordMemo, held_alone, words_of
 
 UNDETERMINED = "und"
+# Letters, and signs such as a half or a circled one, which ``letter_runs`` leaves out.
 LETTERS = re.compile(r"[^\W\d_]+")
+UNSEEN = 4
 
 # Parts of a long text that each give a piece to the sample.
 PARTS = 6
@@ -39,6 +41,14 @@ LANE = 40
 Samples = tuple[tuple[str, str], ...]
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters in lower case."""
+    runs = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(char if char.isalpha() else " " for char in " ".join(runs)).split()
+
+
 class SuffixAutomaton:
     """All substrings of one text; ``moves[state]`` maps a character to the next state."""
 
@@ -68,20 +78,20 @@ class SuffixAutomaton:
                 link[state] = target
             last = state
 
-    def phrases(self, text: str) -> int:
-        """Longest-match pieces that ``text`` falls into; an unseen character is one of them."""
+    def phrases(self, text: str, unseen: int = 1) -> int:
+        """Longest-match pieces that ``text`` falls into; an unseen character counts as ``unseen``."""
         moves, state, count = self.moves, 0, 0
         for char in text:
             following = moves[state].get(char)
             if following is None:
                 count += state > 0
                 following = moves[0].get(char, 0)
-                count += following == 0
+                count += unseen * (following == 0)
             state = following
         return count + (state > 0)
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _parser(samples: Samples) -> WordMemo:
     """``memo[word]``: its letters, its runs of letters and its phrases in each language.
 
@@ -91,11 +101,11 @@ def _parser(samples: Samples) -> WordMemo:
     automata = [SuffixAutomaton(text) for _, text in samples]
 
     def parse(run: str) -> int:
-        counts = [len(run), 1, *(automaton.phrases(f" {run} ") for automaton in automata)]
+        counts = [len(run), 1, *(automaton.phrases(f" {run} ", UNSEEN) for automaton in automata)]
         return sum(count << (LANE * i) for i, count in enumerate(counts))
 
     runs = WordMemo(parse)
-    return WordMemo(lambda word: sum(runs[run] for run in LETTERS.findall(word.decode("utf-8", "replace").lower())))
+    return WordMemo(lambda word: sum(runs[run] for run in letter_runs(word.decode("utf-8", "replace"))))
 
 
 def identify(text: bytes | None, samples: Samples) -> tuple[str, float, float | None]:
@@ -110,10 +120,9 @@ def identify(text: bytes | None, samples: Samples) -> tuple[str, float, float |
     letters, runs, *phrases = [(total >> (LANE * i)) & ((1 << LANE) - 1) for i in range(2 + len(samples))]
     if not letters or not samples:
         return UNDETERMINED, 0.0, None
-    bits = [count * math.log2(len(sample) + 1) for count, (_, sample) in zip(phrases, samples)]
-    best = bits.index(min(bits))
-    second = min(bits[:best] + bits[best + 1:], default=math.inf)
-    return samples[best][0], 1 / (1 + bits[best] / second), phrases[best] / (letters + runs)
+    best = phrases.index(min(phrases))
+    second = min(phrases[:best] + phrases[best + 1:], default=math.inf)
+    return samples[best][0], 1 / (1 + phrases[best] / second), phrases[best] / (letters + runs)
 
 
 def _pieces(chars: int) -> Column:
@@ -129,7 +138,7 @@ def _pieces(chars: int) -> Column:
 
 def _letters(pieces: list[str]) -> str:
     whole = pieces if len(pieces) == 1 else [CUT_WORDS.sub("", piece) for piece in pieces]
-    return " ".join(LETTERS.findall(" ".join(whole).lower()))
+    return " ".join(letter_runs(" ".join(whole)))
 
 
 def language_samples(labelled: DataFrame, texts: int = 100, chars: int = 600) -> Samples:
@@ -137,19 +146,22 @@ def language_samples(labelled: DataFrame, texts: int = 100, chars: int = 600) ->
 
     At most ``texts`` documents per language, picked by a hash of their id,
     give at most ``chars`` characters each, from all parts of their text;
-    rows without language or text take no part. The bound keeps the automata small enough for every task.
+    rows without language or text take no part, nor do languages without a
+    letter. The bound keeps the automata small enough for every task.
     """
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    # One row per language tells where to cut its documents, so that few more than wanted are moved.
+    shares = known.groupBy("lang").agg((2 * texts / F.count(F.lit(1))).alias("share"))
     picked = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", F.xxhash64(F.col("doc_id").cast("string")).alias("_place"), _pieces(chars).alias("_text"))
+        known.join(F.broadcast(shares), "lang").where(place / F.lit(2.0 ** 64) + 0.5 <= F.col("share"))
+        .select("lang", place.alias("_place"), _pieces(chars).alias("_text"))
         .withColumn("_nth", F.expr("row_number() over (partition by lang order by _place, _text)"))
         .where(F.col("_nth") <= texts)
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("_nth", "_text"))).alias("_rows"))
     )
-    return tuple(sorted(
-        (row["lang"], " ".join([" ", *(_letters(t) for _, t in row["_rows"]), " "]))
-        for row in picked.collect()
-    ))
+    found = ((row["lang"], " ".join([" ", *(_letters(t) for _, t in row["_rows"]), " "])) for row in picked.collect())
+    return tuple(sorted((lang, text) for lang, text in found if text.strip()))
 
 
 def language_of(text: Column | str, samples: Samples) -> Column:
@@ -168,5 +180,5 @@ def keep_known_languages(docs: DataFrame, samples: Samples, max_phrases_per_char
     Texts without letters go, and texts that even the best language parses
     almost character by character.
     """
-    found = docs.withColumn("_language_of_text", language_of("text", samples))
-    return found.where(F.col("_language_of_text.phrases_per_char") <= max_phrases_per_char).drop("_language_of_text")
+    found = docs.select(F.struct("*").alias("row"), language_of("text", samples).alias("language"))
+    return found.where(F.col("language.phrases_per_char") <= max_phrases_per_char).select("row.*")

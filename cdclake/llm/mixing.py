@@ -102,5 +102,6 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     a document. Rows that share an id are each read as often as their id.
     """
     copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_doc"))
+    repeated = rows.join(copies.where("_copies > 0"), F.col("_doc").eqNullSafe(F.col("_id")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

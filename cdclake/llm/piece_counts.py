@@ -13,14 +13,13 @@ token. White space only parts words. Null and empty texts have no tokens.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cdclake.llm.words import WordMemo, words_of
+from cdclake.llm.words import WordMemo, held_alone, words_of
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -65,7 +64,7 @@ class PieceCounter:
         return counts[-1]
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _word_counts(model_file: str) -> WordMemo:
     counter = PieceCounter(read_pieces(model_file))
     return WordMemo(lambda word: counter.count(SPACE + word.decode("utf-8", "replace")))

@@ -15,7 +15,6 @@ null metadata counts as 0. Without labelled documents every score is 0.5.
 from __future__ import annotations
 
 import zlib
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdclake.llm.samples import sample_documents
-from cdclake.llm.words import WordMemo, words_of
+from cdclake.llm.words import WordMemo, held_alone, words_of
 
 BUCKETS = 2_048
 FACTORS = 8
@@ -51,7 +50,7 @@ class Machine(NamedTuple):
         return 1 / (1 + np.exp(-(self.bias + features @ self.weights + 0.5 * pairs.sum(axis=1)).astype(float)))
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _buckets() -> WordMemo:
     return WordMemo(lambda word: zlib.crc32(word.lower()) % BUCKETS)
 

@@ -20,7 +20,6 @@ import copy
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdclake.llm.samples import most_counted
-from cdclake.llm.words import WordMemo
+from cdclake.llm.words import WordMemo, held_alone
 
 CLASSES = 128
 # Words that are outcomes of their own, and words whose counts every task holds.
@@ -222,7 +221,7 @@ class Scorer:
         return self.outcomes.get(word, int(self.model.starts[word_class(word)]))
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _word_values(scorer: Broadcast) -> WordMemo:
     """``memo[word]``: its outcome above ``COUNT_BITS`` bits with its count plus one, zero where only the word table has it."""
     known = scorer.value

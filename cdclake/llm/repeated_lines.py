@@ -69,7 +69,8 @@ def line_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN
     ``digest`` is the XXH64 of the text.
     """
     lines = written(line_keys(docs, min_chars), "line-keys")
-    shared = shared_keys(lines, min_docs)
+    # Written out, so that the join sees its size and may split a line that stands everywhere.
+    shared = written(shared_keys(lines, min_docs), "shared-lines")
     going = lines.join(shared if keep_first else shared.drop("kept"), ["h1", "h2"])
     if keep_first:
         going = going.where(~F.struct("doc_id", "digest", "line").eqNullSafe(F.col("kept")))

@@ -170,6 +170,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     rows = _grouped(docs, shingle_words, digest.alias("_digest")).groupBy("_group", "doc_id").agg(F.min("_digest").alias("_digest"))
     kept = rows.groupBy("_group").agg(
         F.min("doc_id").alias("_kept_id"), F.coalesce(F.min_by("_digest", "doc_id"), F.min("_digest")).alias("_kept_digest"))
-    one_each = docs.withColumn("_digest", digest).join(
+    one_each = docs.select(F.struct("*").alias("row"), "doc_id", digest.alias("_digest")).join(
         kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
-    return one_each.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return one_each.dropDuplicates(["doc_id", "_digest"]).select("row.*")

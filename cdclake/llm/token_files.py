@@ -19,7 +19,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdclake.llm.words import WordMemo, words_of
+from cdclake.llm.words import WordMemo, held_alone, words_of
 
 FILE_SCHEMA = "doc_id long, shard int, shard_start long, ids array<int>"
 ORC_OPTIONS = {
@@ -43,7 +42,7 @@ PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
 RUNS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def word_encoder(tokenizer_file: str) -> WordMemo:
     """``memo[word]``: a word's ids as little-endian 32-bit integers.
 

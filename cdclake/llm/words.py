@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import wraps
 from typing import Any
 
+_held: dict[Hashable, Any] = {}
+
+
+def held_alone(build: Callable[..., Any]) -> Callable[..., Any]:
+    """Keep what ``build`` returned last, in one place that all such functions share.
+
+    Spark goes on using a Python worker for the next operator of a job. What
+    this one built (automata, word tables) then makes room for what that one
+    builds, so a worker never holds the tables of two operators.
+    """
+
+    @wraps(build)
+    def held(*args: Hashable) -> Any:
+        key = build, args
+        if key not in _held:
+            _held.clear()
+            _held[key] = build(*args)
+        return _held[key]
+
+    return held
+
 
 def words_of(text: bytes | None) -> list[bytes]:
     """Runs of anything but ASCII white space, as UTF-8; none for a null text."""
