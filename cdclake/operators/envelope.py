@@ -25,7 +25,8 @@ CHANGE_OPS = ("r", "c", "u", "d")
 
 _TOP_FIELDS = ("op", "before", "after", "source", "ts_ms")
 _TOP_LEVEL = StructType([StructField(n, StringType()) for n in _TOP_FIELDS])
-_STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+# What Spark reads beyond JSON unless told not to: bare NaN and infinities, and text in single quotes.
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 _SOURCE = StructType([StructField("ts_ms", LongType()), StructField("snapshot", StringType())])
 
 # Columns decode_envelope adds.
@@ -45,7 +46,7 @@ def parse_items(text: Column, fields: DataType) -> Column:
     A parser stops at the end of an object and ignores what follows. Read as
     the first of two array items, an object with trailing text is damaged.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(fields))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(fields), _STRICT)
 
 
 def only_object(items: Column) -> Column:
@@ -53,11 +54,18 @@ def only_object(items: Column) -> Column:
     return F.when(F.size(items) == 2, items[0])
 
 
-def image_text(name: str, parsed: Column, text: Column) -> Column:
-    """JSON text of a row image; a JSON string keeps its quotes, so it never looks like an object."""
-    may_be_string = parsed.startswith("{") & (text.contains('"{') | text.contains('"\\u007'))
-    is_object = F.from_json(text, f"{name} map<string, string>")[name].isNotNull()
-    return F.when(may_be_string & ~is_object, F.concat(F.lit('"'), parsed, F.lit('"'))).otherwise(parsed)
+def has_quoted_object(text: Column) -> Column:
+    """Whether a JSON string in ``text`` may begin like an object."""
+    return text.contains('"{') | text.contains('"\\u007')
+
+
+def image_text(name: str, parsed: Column, text: Column, quoted: Column) -> Column:
+    """JSON text of a row image; a JSON string keeps its quotes, so it never looks like an object.
+
+    ``quoted`` is ``has_quoted_object`` of the whole text, found out once for all images.
+    """
+    is_object = F.from_json(text, f"{name} map<string, string>", _STRICT)[name].isNotNull()
+    return F.when(quoted & parsed.startswith("{") & ~is_object, F.concat(F.lit('"'), parsed, F.lit('"'))).otherwise(parsed)
 
 
 def is_json_object(json_text: Column) -> Column:
@@ -69,7 +77,7 @@ def row_image(json_text: Column, spec: TableSpec | None) -> Column:
     """Typed row image of a JSON object, null when absent or not an object."""
     if spec is None:
         return F.lit(None).cast("string")
-    image = F.from_json(json_text, spec.wire_schema, _STRICT_NUMBERS)
+    image = F.from_json(json_text, spec.wire_schema, _STRICT)
     texts = [c for c, kind in spec.columns if kind == "text"]
     # Reading a number as text succeeds; only images that have one pay for the stricter parse.
     mistyped = json_text.rlike(f'"({"|".join(texts)})":[^"n]')
@@ -85,7 +93,7 @@ def _strict_image(json_text: Column, spec: TableSpec, texts: list[str]) -> Colum
             return row[name]
         return F.when(F.schema_of_variant(row[name]) == "STRING", row[name].cast("string"))
 
-    parsed = F.array(F.from_json(json_text, fields, _STRICT_NUMBERS))
+    parsed = F.array(F.from_json(json_text, fields, _STRICT))
     return F.transform(parsed, lambda row: F.struct(*[field(row, f.name).alias(f.name) for f in fields]))[0]
 
 
@@ -95,14 +103,15 @@ def key_id(spec: TableSpec, key_col: str = "key") -> Column:
     return F.from_json(F.col(key_col).cast("string"), schema)[spec.key]
 
 
-def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_before: bool = True) -> DataFrame:
+def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_before: bool = True, with_source: bool = True) -> DataFrame:
     """Append the decoded envelope to each message row.
 
     Added columns: ``is_object`` (the value is UTF-8 JSON with an object at
     top level), ``op``, ``ts_ms``, ``source_ts_ms``, ``snapshot``, the raw
     image texts ``before_json`` / ``after_json``, and - when a spec is given -
     the typed images ``before`` / ``after`` (else null strings). Callers that
-    never read ``before`` pass ``with_before=False`` to skip its parse.
+    never read ``before`` or the source block pass ``with_before=False`` or
+    ``with_source=False`` to skip their parse; their columns are then null.
     """
     base = messages.columns
     text = value_text()
@@ -111,6 +120,7 @@ def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_bef
         F.inline(F.array(F.struct(
             parse_items(text, _TOP_LEVEL).alias("_items"),
             F.is_valid_utf8(text).alias("_utf8"),
+            has_quoted_object(text).alias("_quoted"),
         ))),
     )
     env = only_object(F.col("_items"))
@@ -119,7 +129,7 @@ def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_bef
     def field(name: str) -> Column:
         return F.when(is_object, env[name])
 
-    before_json, after_json, source_json = (image_text(c, field(c), text) for c in ("before", "after", "source"))
+    before_json, after_json, source_json = (image_text(c, field(c), text, F.col("_quoted")) for c in ("before", "after", "source"))
     decoded = parsed.select(
         *base,
         is_object.alias("is_object"),
@@ -128,7 +138,8 @@ def decode_envelope(messages: DataFrame, spec: TableSpec | None = None, with_bef
         before_json.alias("before_json"),
         after_json.alias("after_json"),
         F.inline(F.array(F.struct(
-            F.when(is_json_object(source_json), F.from_json(source_json, _SOURCE)).alias("_source"),
+            (F.when(is_json_object(source_json), F.from_json(source_json, _SOURCE)) if with_source
+             else F.lit(None).cast(_SOURCE)).alias("_source"),
             (row_image(before_json, spec) if with_before else row_image(before_json, None)).alias("before"),
             row_image(after_json, spec).alias("after"),
         ))),
@@ -161,7 +172,7 @@ def bronze(messages: DataFrame, spec: TableSpec, topic: str | None = None) -> Da
     none. The log is kept as it is, repeats included. Stateless: no shuffle.
     """
     topic = topic or spec.topic()
-    decoded = decode_envelope(messages.filter(F.col("topic") == topic).select("value"), spec, with_before=False)
+    decoded = decode_envelope(messages.filter(F.col("topic") == topic).select("value"), spec, with_before=False, with_source=False)
     return decoded.filter(F.col("is_object") & F.col("after").isNotNull()).select(
         "op", *[F.col("after")[c].alias(c) for c in spec.column_names]
     )

@@ -1,7 +1,7 @@
 """Hourly change counts per table and operation, by commit time.
 
 A Structured Streaming aggregation: redelivered copies are dropped with the
-built-in streaming de-duplication on (topic, key, value), events are
+built-in streaming de-duplication on a digest of (topic, key, value), events are
 decoded, and counts per (table, op, commit hour) are kept in the state
 store (RocksDB). No watermark is set, so an event however late still
 updates its hour; the full, small result table (tables x ops x hours) is
@@ -19,18 +19,18 @@ from cdclake.functions.wire import millis_to_timestamp
 from cdclake.operators.envelope import CHANGE_OPS, decode_envelope
 from cdclake.sources.lake import read_if_exists
 from cdclake.spec import clinical_topics
+from cdclake.streaming.sightings import event_digest
+from cdclake.streaming.state_store import on_rocksdb
 
 RESULT_SCHEMA = "table_name string, op string, hour_start timestamp_ntz, events bigint"
 HOUR_MS = 3_600_000
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hourly_counts(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Counts per (table_name, op, hour_start) of distinct change events."""
     topics = topics or clinical_topics()
     msgs = messages.filter(F.col("topic").isin(*topics) & F.col("value").isNotNull())
-    unique = msgs.dropDuplicates(["topic", "key", "value"])
+    unique = msgs.withColumn("event", event_digest("topic", "key", "value")).dropDuplicates(["event"])
     decoded = decode_envelope(unique.select("topic", "value"))
     ev = decoded.filter(F.col("is_object") & F.col("op").isin(*CHANGE_OPS) & F.col("source_ts_ms").isNotNull())
     return ev.groupBy(
@@ -49,13 +49,8 @@ class HourlyChanges:
         batch.write.mode("overwrite").parquet(self.path)
 
     def start(self, messages: DataFrame, trigger: dict | None = None, name: str = "changes_per_hour") -> StreamingQuery:
-        """Start the query with its state in RocksDB (kept on local disk, off
-        the JVM heap), since the seen-event state grows with the log. The
-        provider is recorded in the checkpoint, so restarts keep it; the
-        session's own setting is restored once the query has started."""
-        previous = self.spark.conf.get(STATE_STORE_CONF, None)
-        self.spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-        try:
+        """Start the query with its state in RocksDB, since the digests of seen events grow with the log."""
+        with on_rocksdb(self.spark):
             return (
                 hourly_counts(messages).writeStream.queryName(name)
                 .outputMode("complete")
@@ -64,11 +59,6 @@ class HourlyChanges:
                 .trigger(**(trigger or {"availableNow": True}))
                 .start()
             )
-        finally:
-            if previous is None:
-                self.spark.conf.unset(STATE_STORE_CONF)
-            else:
-                self.spark.conf.set(STATE_STORE_CONF, previous)
 
     def read(self) -> DataFrame:
         df = read_if_exists(self.spark, self.path)

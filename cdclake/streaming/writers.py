@@ -30,9 +30,9 @@ def replay_safe_append(path: str, fmt: str = "parquet") -> Callable[[DataFrame,
     return write
 
 
-def refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+def refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str, folders: str = f"{BATCH_COLUMN}=[0-9]*") -> None:
     """Raise when a table already holds streamed batches but its checkpoint is new."""
-    streamed = any_path(spark, f"{table.rstrip('/')}/{BATCH_COLUMN}=[0-9]*")
+    streamed = any_path(spark, f"{table.rstrip('/')}/{folders}")
     if streamed and not path_exists(spark, f"{checkpoint.rstrip('/')}/commits"):
         raise RuntimeError(
             f"{table} already holds micro-batches but checkpoint {checkpoint} is new; "

@@ -33,6 +33,8 @@ CASES = [
     (b'{"op":"c","after":{"patient_id":9}},{"op":"d"}', None),
     (b'{"op":"c","after":{"patient_id":10,"first_name":12,"date_of_birth":5}}', ("c", 10, None, 5)),
     (b'{"op":"c","before":"{x","after":{"patient_id":11,"first_name":"{y"}}', ("c", 11, "{y", None)),
+    (b"{'op':'c','after':{'patient_id':12}}", None),
+    (b'{"op":"c","after":{"patient_id":13},"ts_ms":NaN}', None),
 ]
 
 
@@ -51,7 +53,7 @@ def test_bronze_edge_cases(messages):
 
 def test_object_flag(messages):
     flags = [r.is_object for r in decode_envelope(messages.orderBy("offset")).collect()]
-    assert flags == [True, True, False, False, True, True, True, True, True, True, True, True, False, False, True, True, False, False, False, True, True]
+    assert flags == [True, True, False, False, True, True, True, True, True, True, True, True, False, False, True, True, False, False, False, True, True, False, False]
 
 
 def test_text_is_no_number(spark):
