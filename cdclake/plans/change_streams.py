@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdclake.session import configure, fresh_dir
 from cdclake.sources.change_log import retained_log_files, stream_change_log
 from cdclake.spec import APPOINTMENTS
+from cdclake.streaming.alerts import LabAlerts
 from cdclake.streaming.dedupe import DedupedStream
 from cdclake.streaming.hourly import HourlyChanges
 from cdclake.streaming.medallion import await_all
@@ -43,6 +44,21 @@ def run_hourly(spark: SparkSession, source_folder: str, root: str,
     return job
 
 
+def run_lab_alerts(spark: SparkSession, source_folder: str, root: str,
+                   file_glob: str = "*.parquet", trigger: dict | None = None) -> LabAlerts:
+    """Keep ``<root>/alerts`` up to date from the log files."""
+    job = LabAlerts(spark, root)
+    await_all([job.start(stream_change_log(spark, source_folder, file_glob), trigger)])
+    return job
+
+
+def stream_abnormal_lab_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alert once on each newly abnormal lab result; return the alerts."""
+    configure(spark)
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_lab_alerts(spark, folder, root or fresh_dir(spark, "alerts"), glob).read()
+
+
 def stream_current_appointments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a current appointments table from the stream; return it."""
     configure(spark)

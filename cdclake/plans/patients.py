@@ -50,3 +50,33 @@ def patient_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return children.join(moving, "patient_id").select(
         "child_table", "child_id", F.col("patient_id").alias("from_patient_id"), "to_patient_id"
     )
+
+
+def patient_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested record per current patient, with all appointments and lab results.
+
+    Each child table is gathered into one sorted list per patient before it
+    meets the patients, so the two lists never multiply each other.
+    """
+    patients = current(spark, data_dir, PATIENTS).select("patient_id", "first_name", "last_name", "date_of_birth")
+    for spec in (APPOINTMENTS, LAB_RESULTS):
+        rows = current(spark, data_dir, spec).where("patient_id is not null")
+        record = F.struct(spec.key, *[name for name in spec.column_names if name not in (spec.key, "patient_id")])
+        lists = rows.groupBy("patient_id").agg(F.sort_array(F.collect_list(record)).alias(spec.name))
+        empty = F.array().cast(lists.schema[spec.name].dataType)
+        patients = patients.join(lists, "patient_id", "left").withColumn(spec.name, F.coalesce(spec.name, empty))
+    return patients
+
+
+def abnormal_without_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal lab results after which the patient has no further visit, held or planned.
+
+    A visit later than the result exists exactly if the patient's latest visit
+    is later, so each patient's latest time is compared instead of all pairs.
+    """
+    visits = current(spark, data_dir, APPOINTMENTS).where(F.lower(F.trim("status")).isin("completed", "scheduled"))
+    latest = visits.where("patient_id is not null").groupBy("patient_id").agg(F.max("scheduled_at").alias("last_visit"))
+    patients = current(spark, data_dir, PATIENTS).select("patient_id", "phone").join(latest, "patient_id", "left")
+    labs = current(spark, data_dir, LAB_RESULTS).where("is_abnormal and recorded_at is not null and patient_id is not null")
+    return labs.join(patients, "patient_id").where("last_visit is null or last_visit <= recorded_at").select(
+        "result_id", "patient_id", "test_name", "recorded_at", "phone")

@@ -19,7 +19,8 @@ from cdclake.operators.envelope import bronze
 from cdclake.sources.change_log import CHANGE_LOG_SCHEMA, stream_change_log
 from cdclake.sources.lake import read_if_exists, table_path
 from cdclake.spec import CLINICAL_TABLES, TableSpec, adults_as_of
-from cdclake.streaming.writers import BATCH_COLUMN, read_appended, refuse_new_checkpoint, replay_safe_append
+from cdclake.streaming.rewrite import read_batches
+from cdclake.streaming.writers import BATCH_COLUMN, refuse_new_checkpoint, replay_safe_append
 
 LAYERS = ("bronze", "silver")
 AVAILABLE_NOW = {"availableNow": True}
@@ -148,7 +149,8 @@ def empty_rows(spark: SparkSession, table: LakeTable) -> DataFrame:
 
 def read_lake(spark: SparkSession, table: LakeTable, root: str) -> DataFrame:
     """A lake table's rows, without the batch bookkeeping column."""
-    return read_appended(spark, table.path(root), empty_rows(spark, table))
+    rows, empty = read_batches(spark, table.path(root)), empty_rows(spark, table)
+    return spark.createDataFrame([], empty.schema) if rows is None else rows.select(*empty.columns)
 
 
 def row_counts(spark: SparkSession, root: str, tables=LAKE_TABLES) -> DataFrame:
