@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cdclake.functions.text import clean, parse_bool, parse_date, parse_id, parse_number, parse_timestamp
+from cdclake.operators.lookup import left_lookup
 from cdclake.spec import TableSpec
 
 # Text values that mean "blank" in a table's free-text columns.
@@ -108,7 +109,7 @@ def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None =
     typed = typed_rows(csv, spec)
     candidates = typed.filter(~F.col("_bad_key") & ~F.col("_bad_value"))
     conflicts = conflicting_keys(candidates, spec)
-    rows = typed.join(conflicts, spec.key, "left")
+    rows = left_lookup(typed, conflicts, spec.key)
 
     orphan: Column = F.lit(False)
     for fk in spec.foreign_keys:
@@ -116,7 +117,7 @@ def load(csv: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None =
             continue
         flag = f"_has_{fk.column}"
         parent_keys = parents[fk.column].select(F.col(fk.parent_column).alias(fk.column))
-        rows = rows.join(parent_keys.withColumn(flag, F.lit(True)), fk.column, "left")
+        rows = left_lookup(rows, parent_keys.withColumn(flag, F.lit(True)), fk.column)
         orphan = orphan | (F.col(fk.column).isNotNull() & F.col(flag).isNull())
 
     reason = (

@@ -76,22 +76,24 @@ def summarise(images: DataFrame) -> DataFrame:
     )
 
 
-def broker_lag(messages: DataFrame) -> DataFrame:
+def broker_lag(messages: DataFrame, over_ms: int | None = None) -> DataFrame:
     """Messages with a numeric commit time and their capture lag in ms.
 
     Each (topic, partition, offset) counts once. Adds ``source_ts_ms`` and
     ``lag_ms`` = broker time in epoch ms (truncated) minus commit time.
     Messages are decoded where they are read and only the slim timing
     columns are shuffled to drop repeated positions (repeats are identical
-    rows, so decoding before or after gives the same result).
+    rows, so decoding before or after gives the same result). With ``over_ms``
+    only larger lags are kept, and only those are shuffled.
     """
     decoded = decode_envelope(messages.select("topic", "partition", "offset", "timestamp", "value"))
     timed = decoded.filter(F.col("source_ts_ms").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "source_ts_ms"
-    )
-    return timed.dropDuplicates(["topic", "partition", "offset"]).withColumn(
-        "lag_ms", timestamp_to_millis("timestamp") - F.col("source_ts_ms")
+        "topic", "partition", "offset", "timestamp", "source_ts_ms",
+        (timestamp_to_millis("timestamp") - F.col("source_ts_ms")).alias("lag_ms"),
     )
+    if over_ms is not None:
+        timed = timed.filter(F.col("lag_ms") > over_ms)
+    return timed.dropDuplicates(["topic", "partition", "offset"])
 
 
 def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quantiles: dict[str, float],
@@ -99,22 +101,21 @@ def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quant
     """Exact nearest-rank quantiles of an integer column: the smallest value
     with at least q of the group's values at or below it.
 
-    Two passes keep every ordered step small whatever the data size: values
-    are first counted per coarse bucket (``value div coarse``) to find the
-    bucket holding each target rank, then only the target buckets are
-    counted per exact value. Both counts combine map-side, and the ordered
-    passes run over bucket counts, not rows.
+    The rows are read once, to count each exact value, which combines
+    map-side. Two steps over the counts keep every ordered one small: counts
+    per coarse bucket (``value div coarse``) find the bucket that holds a
+    target rank, then only the target buckets are searched.
 
-    ``extra`` maps an output name to (per-bucket aggregate over ``_v``,
-    aggregate of that over buckets), so group statistics such as a maximum
-    or a thresholded count come out of the first pass.
+    ``extra`` maps an output name to (per-bucket aggregate over values ``_v``
+    and their counts ``_n``, aggregate of that over buckets), for group
+    statistics such as a maximum or a thresholded count.
     """
     v = F.col(value_col)
     names = list(quantiles)
     extra = extra or {}
-    bucketed = values.select(*group_cols, v.alias("_v"), F.floor(v / coarse).alias("_b"))
+    bucketed = values.groupBy(*group_cols, v.alias("_v"), F.floor(v / coarse).alias("_b")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     by_bucket = bucketed.groupBy(*group_cols, "_b").agg(
-        F.count(F.lit(1)).alias("_n"), *[inner.alias(f"_x_{k}") for k, (inner, _) in extra.items()]
+        F.sum("_n").alias("_n"), *[inner.alias(f"_x_{k}") for k, (inner, _) in extra.items()]
     ).checkpoint()
     stats = by_bucket.groupBy(*group_cols).agg(
         F.sum("_n").alias("_count"), *[outer(f"_x_{k}").alias(k) for k, (_, outer) in extra.items()]
@@ -134,9 +135,7 @@ def nearest_rank(values: DataFrame, group_cols: list[str], value_col: str, quant
     target = targets[0]
     for t in targets[1:]:
         target = target.unionByName(t)
-    exact = bucketed.join(target.select(*group_cols, "_b").distinct(), [*group_cols, "_b"]).groupBy(
-        *group_cols, "_b", "_v"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    exact = bucketed.join(target.select(*group_cols, "_b").distinct(), [*group_cols, "_b"])
     within = Window.partitionBy(*group_cols, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = exact.select(*group_cols, "_b", "_v", F.sum("_n").over(within).alias("_cum"))
     picked = ranked.join(target, [*group_cols, "_b"]).filter(F.col("_cum") >= F.col("_r")).groupBy(

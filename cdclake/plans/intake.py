@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdclake.operators.encode import encode_rows
+from cdclake.operators.lookup import left_lookup
 from cdclake.operators.ranking import dense_number
 from cdclake.plans.common import APPOINTMENTS, LAB_RESULTS, PATIENTS, current, read_table
 from cdclake.session import configure, fresh_dir, written
@@ -63,8 +64,7 @@ def validated_intake(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unit").alias("_cat_unit"), F.lit(True).alias("_has_test"),
     )
     joined = (
-        per_ref.join(appts, "appointment_id", "left")
-        .join(patients, "patient_id", "left")
+        left_lookup(left_lookup(per_ref, appts, "appointment_id"), patients, "patient_id")
         .join(tests, normalized_test(F.col("test_name")) == F.col("_test"), "left")
     )
     reason = (

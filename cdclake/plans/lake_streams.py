@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from cdclake.operators.checks import check_rows
 from cdclake.plans.common import APPOINTMENTS, change_log, current
 from cdclake.session import configure, fresh_dir
-from cdclake.sources.change_log import retained_log_files
-from cdclake.sources.lake import has_commit_record, path_exists, remove_own_folder
+from cdclake.sources.change_log import retained_log_files, stream_change_log
+from cdclake.sources.lake import has_commit_record
 from cdclake.streaming.medallion import (
-    LAKE_TABLES, backfill, lake_table, read_lake, row_counts, run_streams,
+    LAKE_TABLES, await_all, backfill, lake_table, read_lake, row_counts, run_streams, start,
 )
-
+from cdclake.streaming.writers import replay_safe_append
 
 
 def _run(spark: SparkSession, data_dir: str, root: str, tables):
@@ -104,27 +104,17 @@ def check_lake_layer(spark: SparkSession, data_dir: str, root: str | None = None
     return silver_row_checks(spark, root)
 
 
-def _drop_commit(spark: SparkSession, checkpoint: str, batch_id: int) -> None:
-    """Forget a committed micro-batch, as when a failure hits between the
-    table write and the checkpoint commit. The next start re-runs it."""
-    for name in (f"{batch_id}", f".{batch_id}.crc"):
-        marker = f"{checkpoint}/commits/{name}"
-        if path_exists(spark, marker):
-            remove_own_folder(spark, marker)
-
-
-def _last_batch(query) -> int:
-    return max(p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+def replay_safe_bronze_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream bronze lab results with every micro-batch written twice, as after
+    a failure between write and commit; return the table: the retries must not add rows."""
+    root, t = _root(spark, root), lake_table("bronze", "lab_results")
+    write = replay_safe_append(t.path(root))
 
+    def twice(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        write(batch, batch_id)
 
-def replay_safe_bronze_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run bronze lab results, force its last micro-batch to be written again,
-    and return the table: the retry must not add rows."""
-    root = _root(spark, root)
-    t = lake_table("bronze", "lab_results")
-    (query,) = _run(spark, data_dir, root, [t])
-    _drop_commit(spark, t.checkpoint(root), _last_batch(query))
-    _run(spark, data_dir, root, [t])
+    await_all([start(spark, t, stream_change_log(spark, *retained_log_files(spark, data_dir)), root, write=twice)])
     return read_lake(spark, t, root)
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from cdclake.plans.common import APPOINTMENTS, LAB_RESULTS, PATIENTS, current, r
 from cdclake.session import configure, fresh_dir, written
 from cdclake.sources.csv_files import read_csv_text, write_csv
 from cdclake.sources.lake import COMMIT_MARKER, has_commit_record, last_path, overwrite, remove_own_folder
-from cdclake.spec import CLINICAL_TABLES
+from cdclake.spec import CLINICAL_TABLES, TableSpec
 
 CSV_TABLES = {"patients": "patient_csv", "appointments": "appointment_csv", "lab_results": "lab_csv"}
 SNAPSHOT_PARTITIONS = 3
@@ -185,29 +187,29 @@ def check_row_counts(spark: SparkSession, data_dir: str, expected: dict[str, int
     return check_rows(joined, "tables", "row_count", F.col("table_name"), F.col("loaded_rows"), F.col("expected"), "==")
 
 
-def check_pk_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_pk_not_null(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = CLINICAL_TABLES) -> DataFrame:
     """Rows of each CSV table whose key is empty, absent or not integer text."""
     parts = []
-    for spec in CLINICAL_TABLES:
+    for spec in specs:
         typed = typed_rows(_csv(spark, data_dir, spec.name), spec)
         counted = typed.agg(F.count_if("_bad_key").alias("n")).withColumn("subject", F.lit(spec.name))
         parts.append(check_rows(counted, "tables", "pk_not_null", F.col("subject"), F.col("n"), 0, "=="))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, parts)
 
 
-def check_pk_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_pk_unique(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = CLINICAL_TABLES) -> DataFrame:
     """Keys of each CSV table held by two or more differing rows.
 
     Rows are compared as received; exact repeated rows count once.
     """
     parts = []
-    for spec in CLINICAL_TABLES:
+    for spec in specs:
         typed = typed_rows(_csv(spark, data_dir, spec.name), spec).filter(~F.col("_bad_key"))
         row = F.struct(*[F.col(f"_raw_{c}") for c in spec.column_names])
         per_key = typed.groupBy(spec.key).agg((~F.min(row).eqNullSafe(F.max(row))).alias("_dup"))
         counted = per_key.agg(F.count_if("_dup").alias("n")).withColumn("subject", F.lit(spec.name))
         parts.append(check_rows(counted, "tables", "pk_unique", F.col("subject"), F.col("n"), 0, "=="))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:

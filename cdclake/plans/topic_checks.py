@@ -117,7 +117,7 @@ def capture_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     lag = M.broker_lag(change_log(spark, data_dir).filter(F.col("topic").isin(*clinical_topics())))
     ranks = M.nearest_rank(lag, ["topic"], "lag_ms", {"p50_ms": 0.5, "p99_ms": 0.99}, extra={
         "max_ms": (F.max("_v"), F.max),
-        "late": (F.count_if(F.col("_v") > LATE_MS), F.sum),
+        "late": (F.sum(F.when(F.col("_v") > LATE_MS, F.col("_n")).otherwise(0)), F.sum),
     })
     return ranks.select(
         "topic", F.col("_count").alias("messages"), "p50_ms", "p99_ms", "max_ms", F.col("late").cast("bigint").alias("late")
@@ -126,8 +126,8 @@ def capture_lag_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_change_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that reached the broker over an hour after their commit."""
-    lag = M.broker_lag(change_log(spark, data_dir).filter(F.col("topic").isin(*clinical_topics())))
-    return lag.filter(F.col("lag_ms") > VERY_LATE_MS).select(
+    lag = M.broker_lag(change_log(spark, data_dir).filter(F.col("topic").isin(*clinical_topics())), over_ms=VERY_LATE_MS)
+    return lag.select(
         "topic", "partition", "offset",
         millis_to_timestamp("source_ts_ms").alias("commit_time"),
         F.col("timestamp").alias("broker_time"), "lag_ms",

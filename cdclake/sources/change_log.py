@@ -8,7 +8,8 @@ log, on a Kafka source and on a folder of log files read as a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     BinaryType,
     IntegerType,
@@ -78,15 +79,16 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str],
     zone-aware; it is turned into the zone-less broker time of the file form
     in the session zone (UTC with ``session.configure``).
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting_offsets)
-    )
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    raw = reader.load()
+    return _kafka_columns(spark.readStream, bootstrap_servers, topics, {"startingOffsets": starting_offsets, **(options or {})})
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str], options: dict[str, str] | None = None) -> DataFrame:
+    """Everything that change topics hold at the moment, from the first offset to the last."""
+    return _kafka_columns(spark.read, bootstrap_servers, topics, {"startingOffsets": "earliest", "endingOffsets": "latest", **(options or {})})
+
+
+def _kafka_columns(reader: DataFrameReader | DataStreamReader, servers: str, topics: list[str], options: dict[str, str]) -> DataFrame:
+    raw = reader.format("kafka").options(**{"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), **options}).load()
     return raw.select(
         "key", "value", "topic", "partition", "offset",
         raw["timestamp"].cast("timestamp_ntz").alias("timestamp"), "timestampType",

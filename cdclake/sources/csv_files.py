@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cdclake.sources.lake import first_line
 from cdclake.spec import TableSpec
 
 # Writing and reading use the same dialect: a header line, UTF-8, double
@@ -39,10 +42,16 @@ def write_csv(df: DataFrame, spec: TableSpec, path: str) -> None:
 def read_csv_text(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     """Read a folder of CSV files as text columns, found by header name in any order.
 
-    All files of the folder share one header; another one raises an error
-    instead of shifting values into wrong columns.
+    Files may differ in the order of their columns: those with one header are
+    read together, and the groups are put together by name.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    schema = StructType([StructField(c, StringType()) for c in header])
-    rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(schema).csv(path)
-    return rows.select(*spec.column_names)
+    by_header: dict[str, list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        by_header.setdefault(first_line(spark, unquote(file)), []).append(unquote(file))
+    found = None
+    for files in by_header.values():
+        header = spark.read.options(**CSV_OPTIONS).csv(files[0]).columns
+        schema = StructType([StructField(c, StringType()) for c in header])
+        rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(schema).csv(files).select(*spec.column_names)
+        found = rows if found is None else found.union(rows)
+    return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in spec.column_names])) if found is None else found

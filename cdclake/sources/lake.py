@@ -54,6 +54,17 @@ def last_path(spark: SparkSession, pattern: str) -> str | None:
     return max((str(status.getPath()) for status in fs.globStatus(hadoop_path) or []), default=None)
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file; empty for an empty file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder."""
     jvm = spark.sparkContext._jvm

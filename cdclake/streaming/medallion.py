@@ -9,6 +9,7 @@ at ``<root>/_checkpoints/<layer>/<table>``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ AVAILABLE_NOW = {"availableNow": True}
 class LakeTable:
     layer: str
     spec: TableSpec
+    fmt: str = "parquet"  # any format Spark writes as a folder of files
 
     @property
     def name(self) -> str:
@@ -55,15 +57,15 @@ def lake_table(layer: str, table: str) -> LakeTable:
 
 
 def start(spark: SparkSession, table: LakeTable, source: DataFrame, root: str,
-          trigger: dict | None = None) -> StreamingQuery:
-    """Start one named query appending ``table``'s rows from a message stream."""
+          trigger: dict | None = None, write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Start one named query appending ``table``'s rows from a message stream; ``write`` replaces the batch writer."""
     path, checkpoint = table.path(root), table.checkpoint(root)
     refuse_new_checkpoint(spark, path, checkpoint)
     return (
         table.rows(source).writeStream
         .queryName(table.name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(replay_safe_append(path))
+        .foreachBatch(write or replay_safe_append(path, table.fmt))
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
@@ -104,18 +106,20 @@ def after_backfill(source: DataFrame, offsets: DataFrame | None) -> DataFrame:
 
 def run_streams(spark: SparkSession, source_folder: str | None, root: str, tables=LAKE_TABLES,
                 file_glob: str = "*.parquet", trigger: dict | None = None,
-                source: DataFrame | None = None) -> list[StreamingQuery]:
+                source: Callable[[str], DataFrame] | None = None, max_files: int | None = None) -> list[StreamingQuery]:
     """Start the given lake streams from one entry point and wait for them.
 
     With the default ``availableNow`` trigger the queries process everything
     that has landed and stop; with ``processingTime`` they run until one
     fails, which fails the entry point. After a backfill the streams resume
-    past the backfilled offsets. ``source`` replaces the file stream, for
-    instance with ``sources.change_log.stream_kafka``.
+    past the backfilled offsets. ``max_files`` limits the files of a
+    micro-batch. ``source`` replaces the file stream: it gives the stream of
+    one topic, such as ``sources.change_log.stream_kafka`` of that topic, so
+    no query receives what it does not keep.
     """
     offsets = resume_offsets(spark, root)
-    messages = source if source is not None else stream_change_log(spark, source_folder, file_glob)
-    queries = [start(spark, t, after_backfill(messages, offsets), root, trigger) for t in tables]
+    source = source or (lambda topic: stream_change_log(spark, source_folder, file_glob, max_files).where(F.col("topic") == topic))
+    queries = [start(spark, t, after_backfill(source(t.spec.topic()), offsets), root, trigger) for t in tables]
     await_all(queries)
     return queries
 
@@ -136,7 +140,7 @@ def backfill(spark: SparkSession, log: DataFrame, root: str, tables=LAKE_TABLES)
         else:
             rows = t.rows(log)
         (rows.withColumn(BATCH_COLUMN, F.lit(BACKFILL_BATCH).cast("bigint"))
-         .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(t.path(root)))
+         .write.mode("overwrite").partitionBy(BATCH_COLUMN).format(t.fmt).save(t.path(root)))
         if t.layer == "bronze":
             written[t.spec.name] = read_lake(spark, t, root)
     (log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
@@ -149,7 +153,7 @@ def empty_rows(spark: SparkSession, table: LakeTable) -> DataFrame:
 
 def read_lake(spark: SparkSession, table: LakeTable, root: str) -> DataFrame:
     """A lake table's rows, without the batch bookkeeping column."""
-    rows, empty = read_batches(spark, table.path(root)), empty_rows(spark, table)
+    rows, empty = read_batches(spark, table.path(root), table.fmt), empty_rows(spark, table)
     return spark.createDataFrame([], empty.schema) if rows is None else rows.select(*empty.columns)
 
 
@@ -166,9 +170,9 @@ def row_counts(spark: SparkSession, root: str, tables=LAKE_TABLES) -> DataFrame:
     return out
 
 
-def tables_as_of(as_of) -> list[LakeTable]:
-    """All lake tables, with the age of patients taken on ``as_of``."""
-    return [replace(t, spec=replace(t.spec, silver_rule=adults_as_of(as_of))) if t.spec.name == "patients" else t
+def tables_as_of(as_of, fmt: str = "parquet") -> list[LakeTable]:
+    """All lake tables in a format, with the age of patients taken on ``as_of``."""
+    return [replace(t, fmt=fmt, spec=replace(t.spec, silver_rule=adults_as_of(as_of)) if t.spec.name == "patients" else t.spec)
             for t in LAKE_TABLES]
 
 
@@ -176,28 +180,30 @@ def main(argv: list[str] | None = None) -> int:
     """Run the six lake streams until one fails (or once, with ``--once``).
 
     python -m cdclake.streaming.medallion <root> (--files <folder> | --kafka <servers>)
-        [--trigger-seconds 15] [--once] [--as-of yyyy-mm-dd]
+        [--trigger-seconds 15] [--max-files n] [--format parquet] [--once] [--as-of yyyy-mm-dd]
     """
     import argparse
 
     from cdclake.session import configure
     from cdclake.sources.change_log import stream_kafka
-    from cdclake.spec import clinical_topics
 
     parser = argparse.ArgumentParser(description="Bronze and silver lake streams.")
     parser.add_argument("root", help="lake root; tables at <root>/<layer>/<table>")
     parser.add_argument("--files", help="folder of change-log Parquet files to stream")
     parser.add_argument("--kafka", help="Kafka bootstrap servers to stream the clinical topics from")
     parser.add_argument("--trigger-seconds", type=int, default=15)
+    parser.add_argument("--max-files", type=int, help="change-log files in a micro-batch at most")
+    parser.add_argument("--format", default="parquet", help="format of the lake tables")
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
     parser.add_argument("--as-of", help="date on which patients count as adults; by default the day of each batch")
     args = parser.parse_args(argv)
     if bool(args.files) == bool(args.kafka):
         parser.error("give exactly one of --files and --kafka")
     spark = configure(SparkSession.builder.appName("cdclake-lake-streams").getOrCreate())
-    source = stream_kafka(spark, args.kafka, clinical_topics()) if args.kafka else None
+    source = (lambda topic: stream_kafka(spark, args.kafka, [topic])) if args.kafka else None
     trigger = AVAILABLE_NOW if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    run_streams(spark, args.files, args.root, tables_as_of(args.as_of or F.current_date()), trigger=trigger, source=source)
+    run_streams(spark, args.files, args.root, tables_as_of(args.as_of or F.current_date(), args.format), trigger=trigger,
+                source=source, max_files=args.max_files)
     return 0
 
 

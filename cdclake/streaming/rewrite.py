@@ -28,10 +28,10 @@ def replaced_batches(spark: SparkSession, path: str) -> list[int]:
     return [row[0] for row in spark.read.schema(BATCH_LIST).parquet(record).collect()]
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The table's rows with their ``batch_id``; None before the first batch."""
     path = path.rstrip("/")
-    rows, replaced = read_if_exists(spark, path), replaced_batches(spark, path)
+    rows, replaced = read_if_exists(spark, path, fmt), replaced_batches(spark, path)
     if not replaced:
         return rows
     aside = spark.read.schema(rows.schema).parquet(f"{path}/{ASIDE}/rows")
