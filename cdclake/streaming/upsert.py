@@ -67,21 +67,21 @@ class CurrentTable:
         return changes.groupBy("key_id", "event", "day").agg(F.min(F.struct("partition", "offset", "op", "after")).alias("first")).select(
             "event", "day", "key_id", "first.*")
 
-    def _merged_before(self, events: DataFrame, upto: int) -> DataFrame:
-        """Digests of merged events of the days that ``events`` have."""
+    def _not_merged(self, events: DataFrame, upto: int) -> DataFrame:
+        """``events`` without copies of merged ones, which are looked up in the days that ``events`` have."""
         seen = f"{self.path}/events"
         days = ",".join(str(day) for (day,) in events.select("day").distinct().collect())
-        if upto < 0 or not days or not any_path(self.spark, f"{seen}/day={{{days}}}"):
-            return self.spark.createDataFrame([], "event binary")
-        found = self.spark.read.schema("event binary, day bigint, upto bigint").option("basePath", seen).parquet(f"{seen}/day={{{days}}}")
-        return found.where(F.col("upto") <= upto).select("event")
+        if not days or not any_path(self.spark, f"{seen}/day={{{days}}}"):
+            return events
+        merged = self.spark.read.schema("event binary, day bigint, upto bigint").option("basePath", seen).parquet(f"{seen}/day={{{days}}}")
+        return events.join(merged.where(F.col("upto") <= upto).select("event"), "event", "left_anti")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         upto, slot = self._version(before=batch_id)
         day = F.coalesce(F.floor(F.col("source_ts_ms") / DAY_MS), F.lit(0)).cast("bigint")
         events = table_events(batch, self.spec).select(
-            event_digest("key", "value").alias("event"), day.alias("day"), "key_id", "partition", "offset", "op", "after").persist()
-        new = events.join(self._merged_before(events, upto), "event", "left_anti")
+            event_digest("key", "value").alias("event"), day.alias("day"), "key_id", "partition", "offset", "op", "after")
+        new = self._not_merged(events.persist(), upto) if upto >= 0 else events
         new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{self.path}/changes/slot={batch_id % (2 * self.merge_every)}")
         events.unpersist()
