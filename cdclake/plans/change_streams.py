@@ -14,9 +14,11 @@ from cdclake.session import configure, fresh_dir
 from cdclake.sources.change_log import retained_log_files, stream_change_log
 from cdclake.spec import APPOINTMENTS
 from cdclake.streaming.alerts import LabAlerts
+from cdclake.streaming.board import ScheduleBoard
 from cdclake.streaming.dedupe import DedupedStream
 from cdclake.streaming.hourly import HourlyChanges
 from cdclake.streaming.medallion import await_all
+from cdclake.streaming.overdue import OverdueVisits
 from cdclake.streaming.upsert import CurrentTable
 
 
@@ -52,6 +54,36 @@ def run_lab_alerts(spark: SparkSession, source_folder: str, root: str,
     return job
 
 
+def run_schedule_board(spark: SparkSession, source_folder: str, root: str,
+                       file_glob: str = "*.parquet", trigger: dict | None = None) -> ScheduleBoard:
+    """Keep ``<root>/board`` up to date from the log files."""
+    board = ScheduleBoard(spark, root)
+    await_all([board.start(stream_change_log(spark, source_folder, file_glob), trigger)])
+    return board
+
+
+def run_overdue_visits(spark: SparkSession, source_folder: str, root: str,
+                       file_glob: str = "*.parquet", trigger: dict | None = None) -> OverdueVisits:
+    """Keep ``<root>/overdue`` up to date from the log files."""
+    job = OverdueVisits(spark, root)
+    await_all([job.start(stream_change_log(spark, source_folder, file_glob), trigger)])
+    return job
+
+
+def stream_schedule_board(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count appointments per department and day by their present status; return the board."""
+    configure(spark)
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_schedule_board(spark, folder, root or fresh_dir(spark, "board"), glob).read()
+
+
+def stream_overdue_appointments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alert on visits still marked scheduled a day after their time; return the alerts."""
+    configure(spark)
+    folder, glob = retained_log_files(spark, data_dir)
+    return run_overdue_visits(spark, folder, root or fresh_dir(spark, "overdue"), glob).read()
+
+
 def stream_abnormal_lab_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alert once on each newly abnormal lab result; return the alerts."""
     configure(spark)

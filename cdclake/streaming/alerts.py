@@ -15,17 +15,16 @@ earlier batches only, so no alert is lost or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdclake.functions.wire import millis_to_timestamp
 from cdclake.operators.as_of import latest_before
-from cdclake.operators.events import table_events
 from cdclake.session import written
-from cdclake.sources.lake import path_exists
-from cdclake.spec import APPOINTMENTS, LAB_RESULTS, PATIENTS, TableSpec, clinical_topics
-from cdclake.streaming.sightings import Sightings, event_digest
+from cdclake.spec import APPOINTMENTS, LAB_RESULTS, PATIENTS, clinical_topics
+from cdclake.streaming.event_history import EventHistory
+from cdclake.streaming.sightings import Sightings
 from cdclake.streaming.writers import BATCH_COLUMN, refuse_new_checkpoint
 
 FIELDS = {
@@ -33,45 +32,10 @@ FIELDS = {
     APPOINTMENTS: ("doctor_name", "department"),
     PATIENTS: ("phone",),
 }
-BUCKETS = 64
 DETAILS = "patient_id bigint, test_name string, result_value double, doctor_name string, department string, phone string"
 ALERT_SCHEMA = f"result_id bigint, ts bigint, appointment_id bigint, {DETAILS}"
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
-class EventHistory:
-    """The events of one table, ordered by commit time and offset, with the fields that alerts read."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, root: str):
-        self.spark, self.spec, self.path = spark, spec, f"{root}/_events/{spec.name}"
-        image = ", ".join(f"{name}: {spec.wire_schema[name].dataType.simpleString()}" for name in FIELDS[spec])
-        self.schema = f"key_id bigint, event binary, ts bigint, offset bigint, value struct<op: string, {image}>, bucket int, {BATCH_COLUMN} bigint"
-
-    def write(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's events; returns their keys."""
-        events = table_events(batch, self.spec).where("source_ts_ms is not null")
-        value = F.struct("op", *[F.col("after")[name].alias(name) for name in FIELDS[self.spec]])
-        (events.select("key_id", event_digest("key", "value").alias("event"), F.col("source_ts_ms").alias("ts"), "offset",
-                       value.alias("value"), _bucket("key_id").alias("bucket"), F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
-         .repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", BATCH_COLUMN).parquet(self.path))
-        return self._read().where(F.col(BATCH_COLUMN) == batch_id).select("key_id").distinct()
-
-    def _read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def of(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """``key, ts, place, value`` of the events of ``keys`` (column ``key_id``) up to a batch, copies folded."""
-        buckets = [row[0] for row in keys.select(_bucket("key_id")).distinct().collect()]
-        rows = self._read().where(F.col("bucket").isin(buckets) & (F.col(BATCH_COLUMN) <= batch_id)).join(keys, "key_id", "left_semi")
-        return rows.groupBy(F.col("key_id").alias("key"), "event", "ts", "value").agg(F.min("offset").alias("place")).drop("event")
-
-
 def alerts_of(labs: DataFrame, appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """Alerts of lab events, with their parents as of that time; all three as ``EventHistory.of`` gives them."""
     first = labs.where("value.is_abnormal").groupBy("key").agg(F.min_by(F.struct("ts", "value"), F.struct("ts", "place")).alias("at"))
@@ -87,7 +51,7 @@ def alerts_of(labs: DataFrame, appointments: DataFrame, patients: DataFrame) ->
 class LabAlerts:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.labs, self.appointments, self.patients = (EventHistory(spark, spec, self.root) for spec in (LAB_RESULTS, APPOINTMENTS, PATIENTS))
+        self.labs, self.appointments, self.patients = (EventHistory(spark, spec, self.root, fields) for spec, fields in FIELDS.items())
         self.alerts = Sightings(spark, f"{self.root}/alerts", ALERT_SCHEMA)
         self.checkpoint = f"{self.root}/_checkpoints/alerts"
 
