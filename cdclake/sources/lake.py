@@ -46,6 +46,14 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(hadoop_path))
 
 
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.globStatus(hadoop_path) or []]
+
+
 def last_path(spark: SparkSession, pattern: str) -> str | None:
     """The last path by name that matches a glob pattern."""
     jvm = spark.sparkContext._jvm

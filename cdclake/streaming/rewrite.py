@@ -17,7 +17,7 @@ from cdclake.sources.lake import COMMIT_MARKER, path_exists, read_if_exists
 from cdclake.streaming.writers import BATCH_COLUMN
 
 ASIDE = "_rewrite"
-BATCH_LIST = f"{BATCH_COLUMN} bigint"
+BATCH_LIST = f"{BATCH_COLUMN} bigint, files int"
 
 
 def replaced_batches(spark: SparkSession, path: str) -> list[int]:
@@ -38,6 +38,11 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return rows.where(~F.col(BATCH_COLUMN).isin(replaced)).unionByName(aside)
 
 
+def _leave_empty(spark: SparkSession, folder: str) -> None:
+    """Overwrite a batch's folder with nothing; a partitioned write without rows makes no file."""
+    spark.range(0).selectExpr("id", "id as part").write.mode("overwrite").partitionBy("part").parquet(folder)
+
+
 def finish_rewrite(spark: SparkSession, path: str) -> None:
     """Bring the rows from aside to their place, if a rewrite was stopped before that."""
     replaced = replaced_batches(spark, path)
@@ -45,17 +50,26 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
         return
     schema = read_if_exists(spark, path).schema
     rows = spark.read.schema(schema).parquet(f"{path}/{ASIDE}/rows")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
     left = {row[0] for row in rows.select(BATCH_COLUMN).distinct().collect()}
-    for batch_id in set(replaced) - left:  # nothing remains of these
-        spark.createDataFrame([], schema).drop(BATCH_COLUMN).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    files = spark.read.schema(BATCH_LIST).parquet(f"{path}/{ASIDE}/batches").agg(F.max("files")).first()[0]
+    (rows.repartition(files) if files else rows).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+    if not left:  # one file without rows keeps the table's columns
+        left = {max(replaced)}
+        spark.createDataFrame([], schema).drop(BATCH_COLUMN).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={max(replaced)}")
+    for batch_id in set(replaced) - left:
+        _leave_empty(spark, f"{path}/{BATCH_COLUMN}={batch_id}")
     spark.createDataFrame([], BATCH_LIST).write.mode("overwrite").parquet(f"{path}/{ASIDE}/batches")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{ASIDE}/rows")
+
 
+def rewrite_batches(spark: SparkSession, path: str, rows: DataFrame, batches: list[int], files: int | None = None) -> None:
+    """Replace all rows of ``batches`` by ``rows``, which carry their ``batch_id``.
 
-def rewrite_batches(spark: SparkSession, path: str, rows: DataFrame, batches: list[int]) -> None:
-    """Replace all rows of ``batches`` by ``rows``, which carry their ``batch_id``."""
+    With ``files``, which is for rows of a single batch, they end up in so many files.
+    """
     path = path.rstrip("/")
     finish_rewrite(spark, path)
-    rows.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path}/{ASIDE}/rows")
-    spark.createDataFrame([(b,) for b in batches], BATCH_LIST).coalesce(1).write.mode("overwrite").parquet(f"{path}/{ASIDE}/batches")
+    (rows.repartition(files) if files else rows).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path}/{ASIDE}/rows")
+    spark.createDataFrame([(b, files) for b in batches], BATCH_LIST).coalesce(1).write.mode("overwrite").parquet(f"{path}/{ASIDE}/batches")
     finish_rewrite(spark, path)
