@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from cdclake.session import written
 
+# Links per task. The later rounds have few links left and then take few tasks; coalescing never adds any.
+TASK_LINKS = 10_000
+
 
 def _drawn(column: str, draw: int) -> Column:
     """The node behind its place in the order of one draw."""
@@ -34,11 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = written(edges.select("a", "b").where("a <> b").distinct(), "links")
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
+    while count := edges.count():
+        tasks = -(-count // TASK_LINKS)
         both = edges.union(edges.select("b", "a"))
         step = written(
             both.groupBy("a").agg(F.min(_drawn("b", len(steps))).alias("first"))
-            .select(F.col("a").alias("node"), F.least("first", _drawn("a", len(steps)))["node"].alias("to")),
+            .select(F.col("a").alias("node"), F.least("first", _drawn("a", len(steps)))["node"].alias("to"))
+            .coalesce(tasks),
             "steps",
         )
         steps.append(step)
@@ -47,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(step.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b")
             .where("to_a <> to_b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .distinct(),
+            .distinct().coalesce(tasks),
             "links",
         )
     if not steps:
