@@ -78,7 +78,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood of every document, learnt from nine tenths of them."""
     docs, held_out = table(spark, data_dir, "documents"), in_fold(10, 0)
-    return score_documents(docs, docs.where(~held_out), {"held_out": held_out})
+    return score_documents(docs, ~held_out, {"held_out": held_out})
 
 
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ class GatedModel:
     def __init__(self, sizes: np.ndarray, units: int = 24, seed: int = 0):
         rng, outcomes = np.random.default_rng(seed), int(sizes.sum())
         self.units, self.starts = units, np.concatenate([[0], np.cumsum(sizes)])
-        self.class_of = np.repeat(np.arange(len(sizes)), sizes)
-        shapes = {"input": (outcomes, 3 * units), "state": (units, 3 * units), "classes": (units, len(sizes)),
+        self.class_of = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
+        shapes = {"input": (outcomes, 3 * units), "state": (units, 3 * units), "classes": (len(sizes), units),
                   "class_bias": (len(sizes),), "words": (outcomes, units), "word_bias": (outcomes,)}
         self.weights = {name: (0.1 * rng.standard_normal(shape) * (len(shape) > 1)).astype("f4") for name, shape in shapes.items()}
 
@@ -90,32 +90,34 @@ class GatedModel:
         are added to it, and the states' gradient is returned as well.
         """
         w, order = self.weights, np.argsort(self.class_of[tokens], kind="stable")
-        states, tokens, classes = states[order], tokens[order], self.class_of[tokens[order]]
+        tokens, classes = tokens[order], self.class_of[tokens[order]]
+        states = np.ascontiguousarray(states[order].T)  # a column per token, so sums over outcomes are quick
         logs, back = np.empty(len(tokens), "f4"), np.empty_like(states)
         for a in range(0, len(tokens), 1_024):  # few enough for the processor's cache
-            some, wanted = states[a:a + 1_024], classes[a:a + 1_024]
-            shares, picked = _softmax(some @ w["classes"] + w["class_bias"]), (np.arange(len(wanted)), wanted)
-            logs[a:a + 1_024] = np.log(shares[picked])
+            some, picked = states[:, a:a + 1_024], (classes[a:a + 1_024], np.arange(len(classes[a:a + 1_024])))
+            shares = w["classes"] @ some + w["class_bias"][:, None]
+            logs[a:a + 1_024] = _softmax(shares, picked)
             if gradient is not None:
                 shares[picked] -= 1
-                gradient["classes"] += some.T @ shares
-                gradient["class_bias"] += shares.sum(axis=0)
-                back[a:a + 1_024] = shares @ w["classes"].T
-        cuts = np.searchsorted(classes, np.arange(len(self.starts))).tolist()
+                gradient["classes"] += shares @ some.T
+                gradient["class_bias"] += shares.sum(axis=1)
+                back[:, a:a + 1_024] = w["classes"].T @ shares
+        cuts = np.searchsorted(classes, np.arange(len(self.starts), dtype=np.int16)).tolist()
         for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
             first, last = self.starts[c], self.starts[c + 1]
             if a == b or last - first == 1:
                 continue
-            shares = _softmax(states[a:b] @ w["words"][first:last].T + w["word_bias"][first:last])
-            picked = np.arange(b - a), tokens[a:b] - first
-            logs[a:b] += np.log(shares[picked])
+            picked = tokens[a:b] - first, np.arange(b - a)
+            shares = w["words"][first:last] @ states[:, a:b] + w["word_bias"][first:last, None]
+            logs[a:b] += _softmax(shares, picked)
             if gradient is not None:
                 shares[picked] -= 1
-                gradient["words"][first:last] += shares.T @ states[a:b]
-                gradient["word_bias"][first:last] += shares.sum(axis=0)
-                back[a:b] += shares @ w["words"][first:last]
-        place = np.argsort(order)
-        return logs[place], None if gradient is None else back[place]
+                gradient["words"][first:last] += shares @ states[:, a:b].T
+                gradient["word_bias"][first:last] += shares.sum(axis=1)
+                back[:, a:b] += w["words"][first:last].T @ shares
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return logs[place], None if gradient is None else back.T[place]
 
     def train(self, text: np.ndarray, rates: Callable[[int], float], moments: dict[str, np.ndarray], streams: int = 256, window: int = 16) -> None:
         """One pass of Adam over the whole text, ``streams`` parts of it side by side.
@@ -195,12 +197,14 @@ class GatedModel:
         return found
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Shares per row, in the place of ``scores``."""
-    scores -= scores.max(axis=1, keepdims=True)
+def _softmax(scores: np.ndarray, picked: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Logs of the picked shares, one per column; ``scores`` become the shares."""
+    scores -= scores.max(axis=0)
+    wanted = scores[picked]
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+    total = scores.sum(axis=0)
+    scores /= total
+    return wanted - np.log(total)
 
 
 class Scorer:
@@ -256,8 +260,8 @@ def _added(a: tuple[int, dict[str, np.ndarray]] | None, b: tuple[int, dict[str,
     return a[0] + b[0], {name: w + b[1][name] for name, w in a[1].items()}
 
 
-def train_on_all(scorer: Scorer, training: DataFrame, tokens: int) -> None:
-    """Train the scorer's model on every token of ``training``, ``tokens`` in all.
+def train_on_all(scorer: Scorer, texts: DataFrame, tokens: int) -> None:
+    """Train the scorer's model on every token of the coded ``texts``, ``tokens`` in all.
 
     Each text takes part in one round. A round reads as much as all before it,
     so few tasks find the direction and many follow it; the model after a
@@ -265,17 +269,6 @@ def train_on_all(scorer: Scorer, training: DataFrame, tokens: int) -> None:
     """
     if not tokens:
         return
-    outcomes, starts = scorer.outcomes, scorer.model.starts
-
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(lambda word: outcomes.get(word, int(starts[word_class(word)])))
-        for batch in batches:
-            texts = (tokens_of(text.as_py()) for text in batch.column("text"))
-            coded = [np.fromiter(map(memo.__getitem__, text), np.int16, len(text)).tobytes() for text in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(coded, pa.binary())], names=["outcomes"])
-
-    texts = training.select(F.col("text").cast("binary").alias("text")).mapInArrow(encoded, "outcomes binary")
-    texts = texts.withColumn("_place", F.rand(0)).checkpoint()
     most_tasks, repeats = texts.rdd.getNumPartitions(), -(-LEAST_TOKENS // tokens)
     streams, window = int(np.clip(tokens // 20_000, 64, 512)), 16
     bounds = [0.0, *(0.5 ** k for k in reversed(range(1 + int(np.log2(max(tokens / TASK_TOKENS, 1))))))]
@@ -290,21 +283,21 @@ def train_on_all(scorer: Scorer, training: DataFrame, tokens: int) -> None:
 
         def trained(rows: Iterable[Any], start: Broadcast = start, rate: Callable[[int], float] = rate) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
             model, moments, read = copy.deepcopy(start.value), {}, 0
-            for text in _held(np.frombuffer(row["outcomes"], np.int16) for row in rows):
+            for text in _held(np.frombuffer(row["_outcomes"], np.int16) for row in rows):
                 model.train(np.tile(text, repeats), rate, moments, streams, window)
                 read += len(text)
             if read:
                 yield read, {name: np.float32(read) * w for name, w in model.weights.items()}
 
-        chosen = texts.where((F.col("_place") >= low) & (F.col("_place") < high)).select("outcomes")
+        chosen = texts.where((F.col("_place") >= low) & (F.col("_place") < high)).select("_outcomes")
         total = chosen.repartition(tasks).rdd.mapPartitions(trained).treeAggregate(None, _added, _added)
         if total is not None:
             scorer.model.weights = {name: (w / total[0]).astype("f4") for name, w in total[1].items()}
         start.unpersist()
 
 
-def fit_scorer(training: DataFrame, counts: DataFrame, tokens: int) -> Scorer:
-    """Learn from the training documents and their ``word_counts``, ``tokens`` in all."""
+def known_words(counts: DataFrame) -> Scorer:
+    """A scorer that has yet to be trained, from the ``word_counts`` of the training documents."""
     known = {word.encode(): count for word, count in most_counted(counts, COUNTED_WORDS)}
     frequent = [word for word in list(known)[:FREQUENT_WORDS] if word != END]
     rest = np.zeros((CLASSES, 2))
@@ -312,64 +305,81 @@ def fit_scorer(training: DataFrame, counts: DataFrame, tokens: int) -> Scorer:
         rest[row["c"]] = row["n"], row["v"]
     for word in [*frequent, *([END] if END in known else [])]:
         rest[word_class(word)] -= known[word], 1
-    scorer = Scorer(frequent, known, rest)
-    train_on_all(scorer, training, tokens)
-    return scorer
+    return Scorer(frequent, known, rest)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
-    """``doc_id``, the ``carry`` columns, ``n_tokens, n_known, train_tokens, base_score, score``.
+def coded_texts(docs: DataFrame, scorer: Broadcast) -> DataFrame:
+    """``docs`` with ``_outcomes`` in place of ``_text``, and the sums that need no trained model.
 
-    ``score`` is the model's log10 probability of the whole text,
-    ``base_score`` that of smoothed word frequencies: ``(c + 0.1) / (N + 0.1
-    (V + 1))`` per token with count ``c`` among ``N`` training tokens of ``V``
-    kinds. ``n_known`` counts tokens with ``c > 0``. A null text is an empty
-    one and consists of its end. Repeated rows are scored each. With no
-    training documents every word is unseen.
+    ``_counted`` adds up the logs of the counts, ``_model`` what words without
+    an outcome of their own take of their class, and ``_rare`` lists the words
+    whose counts only the word table has.
     """
-    spark = docs.sparkSession
-    counts = word_counts(training).checkpoint()
-    n, v = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    base_log = float(np.log10(n + SMOOTHING * (v + 1)))
-    scorer = spark.sparkContext.broadcast(fit_scorer(training, counts, n))
-    carry = carry or {}
+    kept = [c for c in docs.columns if c != "_text"]
+    rare_type = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
 
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = scorer.value, _word_values(scorer)
+        starts, class_of = known.model.starts, known.model.class_of
         for batch in batches:
-            columns: dict[str, list[Any]] = {c: [] for c in ("n_tokens", "_known", "_counted", "_model", "_rare")}
-            documents = []
+            columns: dict[str, list[Any]] = {c: [] for c in ("n_tokens", "_known", "_counted", "_model", "_rare", "_outcomes")}
             for text in batch.column("_text"):
                 tokens = tokens_of(text.as_py())
                 packed = np.fromiter(map(values.__getitem__, tokens), np.int64, len(tokens))
                 outcomes, seen = packed >> COUNT_BITS, (packed & ((1 << COUNT_BITS) - 1)) - 1
                 rare = Counter(tokens[i] for i in np.flatnonzero(seen < 0))
-                in_rest = outcomes == known.model.starts[known.model.class_of[outcomes]]
+                in_rest = outcomes == starts[class_of[outcomes]]
                 in_rest[-1] = False
                 logs = np.log10(np.maximum(seen, 0) + SMOOTHING)
-                documents.append(outcomes.astype(np.int32))
                 columns["n_tokens"].append(len(tokens))
                 columns["_known"].append(int((seen > 0).sum()))
                 columns["_counted"].append(float(logs[seen >= 0].sum()))
-                columns["_model"].append(float(logs[in_rest & (seen >= 0)].sum() - known.rest_logs[known.model.class_of[outcomes[in_rest]]].sum()))
+                columns["_model"].append(float(logs[in_rest & (seen >= 0)].sum() - known.rest_logs[class_of[outcomes[in_rest]]].sum()))
                 columns["_rare"].append([{"word": word.decode("utf-8", "replace"), "n": k} for word, k in rare.items()])
-            columns["_model"] = (np.array(columns["_model"]) + known.model.score(documents) / np.log(10)).tolist()
+                columns["_outcomes"].append(outcomes.astype(np.int16).tobytes())
             arrays = {c: pa.array(values_, rare_type if c == "_rare" else None) for c, values_ in columns.items()}
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *arrays.values()], names=[*kept, *arrays])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *arrays.values()], names=[*kept, *arrays])
 
-    rare_type = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-    given = docs.select("doc_id", *(column.alias(c) for c, column in carry.items()), F.col("text").cast("binary").alias("_text"))
-    kept = ["doc_id", *carry]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema if f.name in kept)
-    rows = given.mapInArrow(scored, schema + ", n_tokens long, _known long, _counted double, _model double, _rare array<struct<word: string, n: long>>")
-    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in kept)
+    return docs.mapInArrow(coded, schema + "n_tokens long, _known long, _counted double, _model double, "
+                           "_rare array<struct<word: string, n: long>>, _outcomes binary")
+
+
+def score_documents(docs: DataFrame, learns: Column, carry: dict[str, Column] | None = None) -> DataFrame:
+    """``doc_id``, the ``carry`` columns, ``n_tokens, n_known, train_tokens, base_score, score``.
+
+    The model learns from the rows where ``learns`` holds. ``score`` is its
+    log10 probability of the whole text, ``base_score`` that of smoothed word
+    frequencies: ``(c + 0.1) / (N + 0.1 (V + 1))`` per token with count ``c``
+    among ``N`` training tokens of ``V`` kinds. ``n_known`` counts tokens with
+    ``c > 0``. A null text is an empty one and consists of its end. Repeated
+    rows are scored each. With no training documents every word is unseen.
+    """
+    broadcast, carry = docs.sparkSession.sparkContext.broadcast, carry or {}
+    counts = word_counts(docs.where(learns)).checkpoint()
+    n, v = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    base_log = float(np.log10(n + SMOOTHING * (v + 1)))
+    scorer, kept = known_words(counts), ["doc_id", *carry]
+    given = docs.select("doc_id", *(column.alias(c) for c, column in carry.items()), learns.alias("_learns"), F.col("text").cast("binary").alias("_text"))
+    # Texts are split and looked up once, for training and scoring alike.
+    rows = coded_texts(given, broadcast(scorer)).withColumns({"_place": F.rand(0), "_row": F.monotonically_increasing_id()}).checkpoint()
+    train_on_all(scorer, rows.where("_learns"), n)
+    trained = broadcast(scorer.model)
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = [np.frombuffer(outcomes.as_py(), np.int16) for outcomes in batch.column("_outcomes")]
+            score = batch.column("_model").to_numpy() + trained.value.score(documents) / np.log(10)
+            yield batch.drop_columns(["_outcomes", "_model"]).append_column("_model", pa.array(score))
+
+    read = rows.select("_row", *kept, "n_tokens", "_known", "_counted", "_outcomes", "_model")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read.schema if f.name != "_outcomes")
     # Words outside the table that every task holds meet their counts in a join.
     rare = rows.select("_row", F.inline("_rare")).join(counts, "word", "left").groupBy("_row").agg(
         F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("_rare_known"),
         F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("_rare_logs"))
     extra = F.coalesce("_rare_logs", F.lit(0.0))
-    return rows.join(rare, "_row", "left").select(
+    return read.mapInArrow(scored, schema).join(rare, "_row", "left").select(
         *kept, "n_tokens", (F.col("_known") + F.coalesce("_rare_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("_counted") + extra - F.col("n_tokens") * base_log).alias("base_score"),

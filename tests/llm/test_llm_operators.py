@@ -189,20 +189,23 @@ def test_token_files_round_trip(spark):
 
 def test_likelihoods_beat_word_frequencies(spark):
     rows = [(10 + i, (english if i % 2 else german)(60, i), None, None, None) for i in range(120)]
-    train, new = frame(spark, rows), frame(spark, [*ODD, (5, english(50, 500), None, None, None), (5, english(50, 500), None, None, None)])
-    found = {r["doc_id"]: r for r in recurrent_lm.score_documents(new, train).collect()}
+    new = [*ODD, (5, english(50, 500), None, None, None), (5, english(50, 500), None, None, None)]
+    scored = recurrent_lm.score_documents(frame(spark, [*new, *rows]), F.col("doc_id") >= 10).collect()
+    found = {r["doc_id"]: r for r in scored}
+    assert len(scored) == len(new) + len(rows)
     assert found[5]["score"] > found[5]["base_score"] and found[5]["n_known"] == 51
     n, v = 120 * 61, 15
     assert found[1]["n_tokens"] == 1 and found[1]["train_tokens"] == n
     assert found[1]["base_score"] == pytest.approx(np.log10(120.1 / (n + 0.1 * (v + 1))))
     assert found[4]["base_score"] == pytest.approx(found[1]["base_score"] + 3 * np.log10(0.1 / (n + 0.1 * (v + 1))))
-    assert recurrent_lm.score_documents(new, train.limit(0)).where("n_known = 0").count() == 6
+    assert recurrent_lm.score_documents(frame(spark, new), F.lit(False)).where("n_known = 0").count() == 6
 
 
 def test_likelihoods_are_learnt_from_whole_texts_in_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(recurrent_lm, "TASK_TOKENS", 10_000)  # several rounds and tasks
     rows = [(i, "left right " * 400 + "filler " * 1_200, None, None, None) for i in range(40)]
-    found = recurrent_lm.score_documents(frame(spark, [(1, "left right " * 30, None, None, None)]), frame(spark, rows).repartition(4)).first()
+    docs = frame(spark, [*rows, (99, "left right " * 30, None, None, None)]).repartition(4)
+    found = recurrent_lm.score_documents(docs, F.col("doc_id") < 99).where("doc_id = 99").first()
     assert found["score"] > found["base_score"] / 2
 
 
@@ -216,6 +219,23 @@ def test_probabilities_add_up_and_state_is_carried():
     assert whole == pytest.approx(apart, abs=1e-3)
 
 
+def test_gradients_are_those_of_the_probabilities():
+    model = recurrent_lm.GatedModel(np.array([1, 4, 3]), units=5)
+    model.weights = {name: w.astype(float) + 0.3 for name, w in model.weights.items()}
+    states, tokens = np.random.default_rng(0).standard_normal((6, 5)), np.array([3, 0, 7, 1, 3, 5])
+    gradient = {name: np.zeros_like(w) for name, w in model.weights.items()}
+    _, back = model.log_probabilities(states, tokens, gradient)
+    for name, values in [("states", states), *((n, model.weights[n]) for n in ("classes", "class_bias", "words", "word_bias"))]:
+        for place in np.ndindex(values.shape):
+            ends = []
+            for change in (0.01, -0.02):
+                values[place] += change
+                ends.append(-model.log_probabilities(states, tokens)[0].sum(dtype=float))
+            values[place] += 0.01
+            expected = (back if name == "states" else gradient[name])[place]
+            assert (ends[0] - ends[1]) / 0.02 == pytest.approx(expected, abs=2e-3)
+
+
 def test_quality_is_learnt_and_pairs_are_exact(spark):
     rows = [(i, english(40, i) if i % 2 else "!! ".join(english(40, i).upper().split()), None, None, 200) for i in range(200)]
     labelled = frame(spark, rows).withColumn("label", (F.col("doc_id") % 2).cast("int"))
