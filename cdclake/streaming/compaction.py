@@ -42,7 +42,8 @@ def merge_small_files(spark: SparkSession, path: str, upto: int, target_bytes: i
         if sum(batch["small"] for batch in batches) < 2:
             return
         ids = [batch[BATCH_COLUMN] for batch in batches]
-        rows = read_batches(spark, path).where(F.col(BATCH_COLUMN).isin(ids)).withColumn(BATCH_COLUMN, F.lit(max(ids)).cast("bigint"))
+        table = read_batches(spark, path)
+        rows = table.where(F.col(BATCH_COLUMN).isin(ids)).withColumn(BATCH_COLUMN, F.lit(max(ids)).cast(table.schema[BATCH_COLUMN].dataType))
         settle(spark, path, upto)
         # Merged files shrink, so their own sizes decide whether they need another round.
         rewrite_batches(spark, path, rows, ids, files=max(1, round(sum(batch["size"] for batch in batches) / target_bytes)))

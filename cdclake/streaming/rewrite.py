@@ -38,6 +38,11 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return rows.where(~F.col(BATCH_COLUMN).isin(replaced)).unionByName(aside)
 
 
+def _in_files(rows: DataFrame, files: int) -> DataFrame:
+    """Rows read from files, dealt out evenly by their place there; a deal without a key would first sort them all in memory."""
+    return rows.repartition(files, F.col("_metadata.row_index"))
+
+
 def _leave_empty(spark: SparkSession, folder: str) -> None:
     """Overwrite a batch's folder with nothing; a partitioned write without rows makes no file."""
     spark.range(0).selectExpr("id", "id as part").write.mode("overwrite").partitionBy("part").parquet(folder)
@@ -52,8 +57,10 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
     rows = spark.read.schema(schema).parquet(f"{path}/{ASIDE}/rows")
     left = {row[0] for row in rows.select(BATCH_COLUMN).distinct().collect()}
     files = spark.read.schema(BATCH_LIST).parquet(f"{path}/{ASIDE}/batches").agg(F.max("files")).first()[0]
-    (rows.repartition(files) if files else rows).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+    if not files:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
+    for batch_id in left if files else ():  # a single one, so no task has to sort a whole file by batch
+        _in_files(rows, files).drop(BATCH_COLUMN).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     if not left:  # one file without rows keeps the table's columns
         left = {max(replaced)}
         spark.createDataFrame([], schema).drop(BATCH_COLUMN).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={max(replaced)}")
@@ -66,10 +73,14 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
 def rewrite_batches(spark: SparkSession, path: str, rows: DataFrame, batches: list[int], files: int | None = None) -> None:
     """Replace all rows of ``batches`` by ``rows``, which carry their ``batch_id``.
 
-    With ``files``, which is for rows of a single batch, they end up in so many files.
+    With ``files``, which is for rows of a single batch as read from the table's files, they end up in so many files.
     """
     path = path.rstrip("/")
     finish_rewrite(spark, path)
-    (rows.repartition(files) if files else rows).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path}/{ASIDE}/rows")
+    aside = f"{path}/{ASIDE}/rows"
+    if files:
+        _in_files(rows, files).write.mode("overwrite").parquet(aside)
+    else:
+        rows.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(aside)
     spark.createDataFrame([(b, files) for b in batches], BATCH_LIST).coalesce(1).write.mode("overwrite").parquet(f"{path}/{ASIDE}/batches")
     finish_rewrite(spark, path)

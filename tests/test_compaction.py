@@ -71,5 +71,24 @@ def test_large_files_stay(spark, workdir):
     assert sum(size < 1_000_000 for size in sizes) <= 1
 
 
+def test_merging_sorts_no_files_in_memory(spark, workdir, monkeypatch):
+    """Spark sorts a task's rows for a partitioned write, and for a deal without a key; a task would hold a whole file."""
+    write = replay_safe_append(workdir)
+    for batch_id in range(4):
+        write(spark.range(20_000).select("id", F.rand(batch_id).alias("x")).coalesce(1), batch_id)
+    rows = sorted(rewrite.read_batches(spark, workdir).select("id", "x").collect())
+    frame, writer, calls = type(spark.range(1)), type(spark.range(1).write), []
+    repartition, partition_by = frame.repartition, writer.partitionBy
+    monkeypatch.setattr(frame, "repartition", lambda self, *by: calls.append(("deal", len(by) > 1)) or repartition(self, *by))
+    monkeypatch.setattr(writer, "partitionBy", lambda self, *by: calls.append(("partitioned write", False)) or partition_by(self, *by))
+    merge_small_files(spark, workdir, upto=3, target_bytes=500_000)
+    monkeypatch.undo()
+    assert ("deal", True) in calls and ("deal", False) not in calls
+    assert calls.count(("partitioned write", False)) == 3  # the three emptied batches
+    sizes = [r["size"] for r in data_files(spark, workdir).collect()]
+    assert len(sizes) == 2 and min(sizes) > 250_000
+    assert sorted(rewrite.read_batches(spark, workdir).select("id", "x").collect()) == rows
+
+
 def test_no_table_has_no_files(spark, workdir):
     assert [tuple(r) for r in compaction.compact_lake(spark, workdir, TABLES[:1]).collect()] == [("bronze", "appointments", 0, 0, 0)]
