@@ -5,7 +5,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from cdclake.operators import events
 from cdclake.plans import topic_checks as tc
 from tests import model
 
@@ -185,3 +187,14 @@ def test_decode_envelopes_keeps_repeats_and_images(spark, data):
     got = Counter((r.partition, r.offset, r.key_id, r.op, r.after.appointment_id if r.after else None)
                   for r in tc.decode_envelopes(spark, d).collect())
     assert got == expected
+
+
+def test_folding_tasks_hold_as_much_of_a_long_log_as_of_a_short_one(spark, monkeypatch):
+    monkeypatch.setattr(events, "TASK_BYTES", 200_000)
+    for n in (10_000, 40_000):  # made-up messages of 100 bytes, each of them sent twice
+        ids = spark.range(2 * n).selectExpr(f"id % {n} as event", "id as offset", "0 as partition", f"cast(cast(id % {n} as string) as binary) as key")
+        messages = ids.withColumn("value", F.lpad(F.col("event").cast("string"), 100, "0").cast("binary"))
+        tasks = events.fold_by(messages, ["key", "value"]).groupBy(F.spark_partition_id()).agg(
+            F.count(F.lit(1)).alias("events"), F.min("copies").alias("least"), F.max("copies").alias("most")).collect()
+        assert sum(t["events"] for t in tasks) == n and {(t["least"], t["most"]) for t in tasks} == {(2, 2)}
+        assert max(t["events"] for t in tasks) < 1_500
